@@ -16,14 +16,31 @@ from storage_ledger.functions import (
 from storage_ledger.schemas import SERIES_KEY, TOTAL_BYTES_METRIC
 
 
+# The four point lists of a landed series, with their element types;
+# element i of each list is point i.
+POINT_LISTS = {
+    "point_end_seconds": "bigint",
+    "point_end_nanos": "int",
+    "point_double_values": "double",
+    "point_int64_values": "bigint",
+}
+
+
+def _list_or_empty(name: str) -> Column:
+    """The list, or an empty list of its element type when it is null."""
+    return F.coalesce(F.col(name), F.array().cast(f"array<{POINT_LISTS[name]}>")).alias(name)
+
+
 def series_points(series: DataFrame) -> DataFrame:
     """One row per point of every series row, with all series columns.
 
-    Point i pairs element i of the time and value lists. Null or empty lists
-    give no row; repeated landings give repeated points. Adds ``point_time``
-    (microseconds), ``double_value`` (null kept) and keeps ``fetched_at``.
+    Point i pairs element i of the four point lists; a row has as many points
+    as its longest list, and a null list counts as empty, so its elements
+    are null. Rows whose lists are all null or empty give no row; repeated
+    landings give repeated points. Adds ``point_time`` (microseconds),
+    ``double_value`` (null kept) and keeps ``fetched_at``.
     """
-    points = F.arrays_zip("point_end_seconds", "point_end_nanos", "point_double_values")
+    points = F.arrays_zip(*[_list_or_empty(name) for name in POINT_LISTS])
     return series.select(*SERIES_KEY, "fetched_at", F.explode(points).alias("point")).select(
         *SERIES_KEY,
         point_time(F.col("point.point_end_seconds"), F.col("point.point_end_nanos")).alias(
