@@ -35,8 +35,11 @@ from storage_ledger.streaming import read_daily_snapshots
 from storage_ledger.streaming.daily_snapshots import daily_snapshots as snapshot_backfill
 
 # The example collection run: one project's 24 hours ending at this instant.
-EXAMPLE_PROJECT = "keen-quarry-prod-990001"
+EXAMPLE_PROJECT = "brisk-badger-000001"
 EXAMPLE_AS_OF = "2025-03-15T10:00:00+00:00"
+# The example run with a quarantine: the largest project, some of whose
+# series carry blank labels.
+QUARANTINE_EXAMPLE_PROJECT = "keen-quarry-prod-990001"
 
 # Destination that the logged runs append the snapshot history to.
 HISTORY_DATASET = "storage_costs"
@@ -184,7 +187,10 @@ def collect_snapshots(
 
 
 def collect_snapshots_quarantine(
-    spark: SparkSession, folder: str, project: str = EXAMPLE_PROJECT, as_of: str = EXAMPLE_AS_OF
+    spark: SparkSession,
+    folder: str,
+    project: str = QUARANTINE_EXAMPLE_PROJECT,
+    as_of: str = EXAMPLE_AS_OF,
 ) -> DataFrame:
     """One collection run that quarantines invalid rows; the appended rows."""
     work = new_work_folder(spark, "collect")

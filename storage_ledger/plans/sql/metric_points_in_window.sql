@@ -4,7 +4,7 @@ WITH points AS (
            unnest(point_end_seconds) AS s, unnest(point_end_nanos) AS n,
            unnest(point_double_values) AS v, unnest(point_int64_values) AS iv
     FROM metric_series
-    WHERE scope_project = 'keen-quarry-prod-990001'
+    WHERE scope_project = 'brisk-badger-000001'
       AND metric_type = 'storage.googleapis.com/storage/v2/total_bytes'
 ), timed AS (
     SELECT *, s * 1000000 + CAST(floor(n / 1000) AS BIGINT) AS t_us FROM points
