@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest row count a side may have to be broadcast to every executor. The
+# sides broadcast here (a price lookup, a run log) have rows of well under
+# 100 bytes, so this bounds a broadcast at about 20 MB.
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

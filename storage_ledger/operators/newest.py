@@ -1,9 +1,15 @@
 """Newest point per series: the collection's top-1 reduction.
 
-``max(struct(point_time, total_bytes))`` picks the greatest time and, on a
-tie, the greater value. It is an ordinary aggregate, so Spark combines it
-map-side before the shuffle on the series key: a project with many series
-spreads over many tasks, and repeated landings collapse early.
+The newest point is the one with the greatest time and, on a tie, the
+greater value. For a batch input this takes two hash aggregations: first
+the greatest value per series and time, which also collapses repeated
+landings map-side, then ``max_by(value, time)`` per series, which is exact
+because times are unique by then. Both have fixed-width buffers, so Spark
+plans them as partial plus final ``HashAggregate``; a series-heavy project
+spreads over many tasks because the key is the whole series.
+
+A stream instead keeps one ``max(struct(time, value))`` per key: a single
+stateful aggregation whose state is exactly the current newest point.
 """
 
 from __future__ import annotations
@@ -22,16 +28,31 @@ def newest_per_series(points: DataFrame, by: list[str | Column] | None = None) -
     Points without a time are ignored.
     """
     by = list(by or [])
-    newest = (
-        points.where(F.col("point_time").isNotNull())
-        .groupBy(*by, *SERIES_KEY)
-        .agg(F.max(F.struct("point_time", "total_bytes")).alias("newest"))
-    )
-    group_columns = [c for c in newest.columns if c not in SERIES_KEY and c != "newest"]
+    timed = points.where(F.col("point_time").isNotNull())
+    if points.isStreaming:
+        newest = (
+            timed.groupBy(*by, *SERIES_KEY)
+            .agg(F.max(F.struct("point_time", "total_bytes")).alias("newest"))
+            .select("*", F.col("newest.point_time").alias("observed_at"),
+                    F.col("newest.total_bytes").alias("newest_bytes"))
+            .drop("newest")
+        )
+    else:
+        per_time = timed.groupBy(*by, *SERIES_KEY, "point_time").agg(
+            F.max("total_bytes").alias("total_bytes")
+        )
+        group_names = [c for c in per_time.columns if c not in ("point_time", "total_bytes")]
+        newest = per_time.groupBy(*group_names).agg(
+            F.max("point_time").alias("observed_at"),
+            F.max_by("total_bytes", "point_time").alias("newest_bytes"),
+        )
+    group_columns = [
+        c for c in newest.columns if c not in SERIES_KEY and c not in ("observed_at", "newest_bytes")
+    ]
     return newest.select(
         *group_columns,
         "scope_project",
-        F.col("newest.point_time").alias("observed_at"),
+        "observed_at",
         *snapshot_labels(),
-        F.col("newest.total_bytes").alias("total_bytes"),
+        F.col("newest_bytes").alias("total_bytes"),
     )
