@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storage_ledger.operators import pricing, reports
+from storage_ledger.operators import diagnostics, pricing, reports
 from storage_ledger.operators import points as point_ops
 from storage_ledger.operators.validation import rejected, validate
 from storage_ledger.plans import collection
@@ -278,3 +278,24 @@ def daily_snapshots_stream(spark: SparkSession, folder: str) -> DataFrame:
     query.awaitTermination()
     return read_daily_snapshots(spark, f"{work}/sink")
 
+
+
+# Diagnostics.
+
+
+def unpriced_snapshot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot keys that no latest storage price matches."""
+    prices = pricing.price_lookup(_pricing(spark, folder))
+    return diagnostics.unpriced_snapshot_keys(_snapshots(spark, folder), prices)
+
+
+def bucket_daily_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-over-day change of each bucket's average size."""
+    return diagnostics.bucket_daily_change(reports.storage_growth(_snapshots(spark, folder)))
+
+
+def collection_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, retries, manual starts and rows written per project and day."""
+    runs = _runs(spark, folder)
+    counts = collection.run_counts(runs, _series(spark, folder))
+    return diagnostics.collection_coverage(runs, counts)
