@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storage_ledger.operators.validation import rejected, validate
 from tests.builders import snapshot_frame, utc
 
-# The row of the reference writer test, made up: valid as it stands.
+# A made-up snapshot row that passes every rule.
 ROW = {
     "observed_at": utc(2024, 1, 3),
     "region": "us-central1",
