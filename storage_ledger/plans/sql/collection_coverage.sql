@@ -56,7 +56,7 @@ SELECT r.scope_project, CAST(timezone('UTC', r.started_at) AS DATE) AS run_date,
        count(*) FILTER (WHERE r.task_attempt > 0) AS retries,
        count(*) FILTER (WHERE r.trigger = 'manual') AS manual_runs,
        count(*) FILTER (WHERE k.rows_written > 0) AS writing_runs,
-       coalesce(sum(k.rows_written), 0) AS rows_written
+       CAST(coalesce(sum(k.rows_written), 0) AS BIGINT) AS rows_written
 FROM collection_runs AS r
 LEFT JOIN counts AS k ON k.run_id = r.run_id
 GROUP BY r.scope_project, run_date

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -15,12 +15,33 @@ TABLES = ["metric_series", "bucket_snapshots", "collection_runs", "pricing_expor
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+# DuckDB type of each Spark result type.
+DUCKDB_TYPES = {
+    "string": "VARCHAR",
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE",
+    "timestamp": "TIMESTAMP WITH TIME ZONE",
+    "date": "DATE",
+    "array<string>": "VARCHAR[]",
+}
+
+
+def duckdb_types(folder: str, sql: str) -> list[str]:
+    con = _connect(folder)
+    return [str(row[1]) for row in con.execute(f"DESCRIBE ({sql})").fetchall()]
+
+
+def _connect(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    result = con.execute(sql)
+    return con
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    result = _connect(folder).execute(sql)
     columns = [d[0] for d in result.description]
     return columns, [tuple(_norm(v) for v in row) for row in result.fetchall()]
 
@@ -40,7 +61,7 @@ def _norm(value):
     if isinstance(value, datetime):
         if value.tzinfo is None:
             value = value.replace(tzinfo=timezone.utc)
-        return (value - EPOCH) // __import__("datetime").timedelta(microseconds=1)
+        return (value - EPOCH) // timedelta(microseconds=1)
     if isinstance(value, date):
         return value.isoformat()
     if isinstance(value, float) and math.isnan(value):
@@ -54,6 +75,8 @@ def assert_same_rows(df: DataFrame, folder: str, sql: str) -> int:
     spark_cols, got = spark_rows(df)
     duck_cols, want = duckdb_rows(folder, sql)
     assert spark_cols == duck_cols, (spark_cols, duck_cols)
+    spark_types = [DUCKDB_TYPES[f.dataType.simpleString()] for f in df.schema.fields]
+    assert spark_types == duckdb_types(folder, sql)
     got_c, want_c = Counter(got), Counter(want)
     if got_c != want_c:
         extra = list((got_c - want_c).elements())[:5]

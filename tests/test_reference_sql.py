@@ -18,3 +18,18 @@ def test_job_matches_reference_sql(spark, data_dir, folder, job):
     path = f"{data_dir}/{folder}"
     result = getattr(jobs, job)(spark, path)
     assert_same_rows(result, path, reference_sql(job))
+
+
+@pytest.mark.parametrize("job", reference_jobs())
+def test_results_do_not_depend_on_the_session_zone_or_ansi_mode(spark, data_dir, job):
+    path = f"{data_dir}/sf0.001"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        result = getattr(jobs, job)(spark, path)
+        assert_same_rows(result, path, reference_sql(job))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
