@@ -105,3 +105,26 @@ def test_backfill_window_equals_the_collection_run_ending_there(spark):
         got = window.where(F.col("scope_project") == scope).drop("window_end", "scope_project")
         want = candidate_snapshots(series, scope, end)
         assert rows_of(got) == rows_of(want)
+
+
+def test_stop_between_batches_and_resume_loses_and_repeats_nothing(spark, scratch):
+    import time
+
+    anchor = 7200
+    landing, sink, checkpoint = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    all_rows = []
+    for rows in landings():
+        series_frame(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        all_rows += rows
+    running = daily_snapshots_stream(
+        spark, landing, sink, checkpoint, anchor_seconds=anchor,
+        lateness=f"{LATENESS_DAYS} days", max_files_per_trigger=1, available_now=False,
+    )
+    deadline = time.time() + 120
+    while (running.lastProgress is None or running.lastProgress["batchId"] < 2) and \
+            time.time() < deadline:
+        time.sleep(0.2)
+    running.stop()
+    run_stream(spark, landing, sink, checkpoint, anchor)
+    final = read_daily_snapshots(spark, sink)
+    assert rows_of(final) == rows_of(closed_windows(spark, all_rows, anchor))
