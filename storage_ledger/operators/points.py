@@ -31,7 +31,11 @@ def _list_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.array().cast(f"array<{POINT_LISTS[name]}>")).alias(name)
 
 
-def series_points(series: DataFrame) -> DataFrame:
+# Lists that a point needs in order to have a time and a value.
+TIMED_POINT_LISTS = ["point_end_seconds", "point_end_nanos", "point_double_values"]
+
+
+def series_points(series: DataFrame, timed_only: bool = False) -> DataFrame:
     """One row per point of every series row, with all series columns.
 
     Point i pairs element i of the four point lists; a row has as many points
@@ -39,8 +43,12 @@ def series_points(series: DataFrame) -> DataFrame:
     are null. Rows whose lists are all null or empty give no row; repeated
     landings give repeated points. Adds ``point_time`` (microseconds),
     ``double_value`` (null kept) and keeps ``fetched_at``.
+
+    With ``timed_only`` the int64 list is not read: a point beyond the time
+    lists has no time, so callers that drop untimed points lose nothing.
     """
-    points = F.arrays_zip(*[_list_or_empty(name) for name in POINT_LISTS])
+    names = TIMED_POINT_LISTS if timed_only else list(POINT_LISTS)
+    points = F.arrays_zip(*[_list_or_empty(name) for name in names])
     return series.select(*SERIES_KEY, "fetched_at", F.explode(points).alias("point")).select(
         *SERIES_KEY,
         point_time(F.col("point.point_end_seconds"), F.col("point.point_end_nanos")).alias(
@@ -66,7 +74,9 @@ def metric_points(series: DataFrame) -> DataFrame:
     )
 
 
-def total_bytes_points(series: DataFrame, project: str | None = None) -> DataFrame:
+def total_bytes_points(
+    series: DataFrame, project: str | None = None, timed_only: bool = False
+) -> DataFrame:
     """Points of the bucket-size metric, optionally of one scope project.
 
     Both tests are exact equalities on top-level columns, so they reach the
@@ -75,7 +85,7 @@ def total_bytes_points(series: DataFrame, project: str | None = None) -> DataFra
     wanted = F.col("metric_type") == F.lit(TOTAL_BYTES_METRIC)
     if project is not None:
         wanted = wanted & (F.col("scope_project") == F.lit(project))
-    return series_points(series.where(wanted)).withColumn(
+    return series_points(series.where(wanted), timed_only).withColumn(
         "total_bytes", F.coalesce(F.col("double_value"), F.lit(0.0))
     )
 
@@ -125,7 +135,7 @@ def in_window(points: DataFrame, as_of: datetime | str) -> DataFrame:
 
 def points_in_window(series: DataFrame, project: str, as_of: datetime | str) -> DataFrame:
     """One project's bucket-size points inside the window, as snapshot rows."""
-    return in_window(total_bytes_points(series, project), as_of).select(
+    return in_window(total_bytes_points(series, project, timed_only=True), as_of).select(
         F.col("point_time").alias("observed_at"),
         *snapshot_labels(),
         "total_bytes",

@@ -44,7 +44,7 @@ def _check_anchor(anchor_seconds: int) -> int:
 
 def _timed_points(series: DataFrame) -> DataFrame:
     """Points with a time, plus ``window_time``: one microsecond earlier."""
-    points = series_points(series).where(F.col("point_time").isNotNull())
+    points = series_points(series, timed_only=True).where(F.col("point_time").isNotNull())
     points = points.withColumn("total_bytes", F.coalesce(F.col("double_value"), F.lit(0.0)))
     shifted = F.timestamp_micros(F.unix_micros(F.col("point_time")) - F.lit(1))
     return points.withColumn("window_time", shifted)

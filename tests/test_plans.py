@@ -53,7 +53,9 @@ def test_collection_scan_gets_project_and_metric_filters(spark, folder):
     text = plan_text(collection.candidate_snapshots(series, "p", "2025-03-15T10:00:00Z"))
     assert "EqualTo(scope_project,p)" in text
     assert "EqualTo(metric_type,storage.googleapis.com/storage/v2/total_bytes)" in text
-    assert "fetched_at" not in text.split("ReadSchema:")[1].splitlines()[0]
+    read_schema = text.split("ReadSchema:")[1].splitlines()[0]
+    assert "fetched_at" not in read_schema
+    assert "point_int64_values" not in read_schema
 
 
 def test_price_list_filters_reach_the_scan(spark, folder):
