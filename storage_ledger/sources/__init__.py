@@ -6,6 +6,7 @@ from storage_ledger.sources.snapshot_table import (
     read_snapshot_table,
     with_observation_date,
 )
+from storage_ledger.sources.views import PRICES_VIEW, register_views
 from storage_ledger.sources.tables import (
     read_collection_runs,
     read_metric_series,
@@ -17,6 +18,8 @@ from storage_ledger.sources.tables import (
 )
 
 __all__ = [
+    "PRICES_VIEW",
+    "register_views",
     "append_snapshots",
     "create_snapshot_table",
     "read_collection_runs",
