@@ -6,6 +6,7 @@ from storage_ledger.functions.time import (
     MICROS_PER_SECOND,
     bytes_to_gib,
     epoch_micros,
+    floor_div,
     point_time,
     utc_date,
     utc_text,
@@ -17,6 +18,7 @@ __all__ = [
     "MICROS_PER_SECOND",
     "bytes_to_gib",
     "epoch_micros",
+    "floor_div",
     "is_blank",
     "is_blank_text",
     "label_or_unknown",

@@ -12,8 +12,8 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 BYTES_PER_GIB = 1024**3
 
 
-def _floor_div(value: Column, divisor: int) -> Column:
-    """Integer floor division of a bigint column by a positive constant."""
+def floor_div(value: Column, divisor: int) -> Column:
+    """Exact integer floor division of a bigint column by a positive constant."""
     exact_multiple = value - F.pmod(value, F.lit(divisor))
     return (exact_multiple / F.lit(divisor)).cast("long")
 
@@ -28,18 +28,18 @@ def point_time(seconds: Column, nanos: Column) -> Column:
 
     Null when either part is null. Truncation floors, so 999 ns adds nothing.
     """
-    micros = seconds * F.lit(MICROS_PER_SECOND) + _floor_div(nanos.cast("long"), 1000)
+    micros = seconds * F.lit(MICROS_PER_SECOND) + floor_div(nanos.cast("long"), 1000)
     return F.when(seconds.isNotNull() & nanos.isNotNull(), F.timestamp_micros(micros))
 
 
 def whole_seconds_micros(ts: Column) -> Column:
     """Epoch microseconds of ``ts`` cut down to a whole second."""
-    return _floor_div(F.unix_micros(ts), MICROS_PER_SECOND) * F.lit(MICROS_PER_SECOND)
+    return floor_div(F.unix_micros(ts), MICROS_PER_SECOND) * F.lit(MICROS_PER_SECOND)
 
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp; null stays null."""
-    return F.date_from_unix_date(_floor_div(F.unix_micros(ts), MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(ts), MICROS_PER_DAY).cast("int"))
 
 
 def utc_text(ts: Column) -> Column:
@@ -51,9 +51,9 @@ def utc_text(ts: Column) -> Column:
         F.format_string(
             "%s %02d:%02d:%02d.%06d",
             F.date_format(utc_date(ts), "yyyy-MM-dd"),
-            _floor_div(of_day, 3_600 * MICROS_PER_SECOND),
-            F.pmod(_floor_div(of_day, 60 * MICROS_PER_SECOND), F.lit(60)),
-            F.pmod(_floor_div(of_day, MICROS_PER_SECOND), F.lit(60)),
+            floor_div(of_day, 3_600 * MICROS_PER_SECOND),
+            F.pmod(floor_div(of_day, 60 * MICROS_PER_SECOND), F.lit(60)),
+            F.pmod(floor_div(of_day, MICROS_PER_SECOND), F.lit(60)),
             F.pmod(of_day, F.lit(MICROS_PER_SECOND)),
         ),
     )

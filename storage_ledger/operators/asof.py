@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storage_ledger.functions import MICROS_PER_DAY, whole_seconds_micros
+from storage_ledger.functions import MICROS_PER_DAY, floor_div, whole_seconds_micros
 from storage_ledger.operators.points import snapshot_labels
 from storage_ledger.operators.validation import first_error
 from storage_ledger.schemas import SERIES_KEY
@@ -56,8 +56,8 @@ def point_intervals(points: DataFrame) -> DataFrame:
 
 
 def _utc_day(micros):
-    """Day number since the epoch of a microsecond instant."""
-    return F.floor(micros / F.lit(MICROS_PER_DAY))
+    """Day number since the epoch of a microsecond instant, exactly."""
+    return floor_div(micros, MICROS_PER_DAY)
 
 
 def run_ends(runs: DataFrame) -> DataFrame:
