@@ -72,12 +72,14 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     """Rows at the table's single greatest ``observed_at``, largest first.
 
     The greatest time is a scalar subquery. When the input is the stored
-    table, the same maximum on ``observation_date`` also prunes partitions.
+    table, partitioned by the UTC day of ``observed_at``, the greatest day
+    comes from partition values alone, and both the greatest time and the
+    rows are then read from that one day's partition.
     """
-    newest = F.col("observed_at") == snapshots.select(F.max("observed_at")).scalar()
     if "observation_date" in snapshots.columns:
         newest_day = snapshots.select(F.max("observation_date")).scalar()
-        newest = (F.col("observation_date") == newest_day) & newest
+        snapshots = snapshots.where(F.col("observation_date") == newest_day)
+    newest = F.col("observed_at") == snapshots.select(F.max("observed_at")).scalar()
     return _latest_columns(snapshots.where(newest))
 
 

@@ -85,7 +85,10 @@ def test_latest_snapshot_prunes_day_partitions_of_the_stored_table(spark, scratc
     location = create_snapshot_table(spark, f"{scratch}/table")
     append_snapshots(snapshot_frame(spark, REPORT_SNAPSHOTS), location)
     text = plan_text(reports.latest_snapshot(read_snapshot_table(spark, location)))
-    assert "PartitionFilters: [isnotnull(observation_date" in text
+    scans = [line for line in text.splitlines() if line.startswith("PartitionFilters:")]
+    assert scans and all("(observation_date" in line and "Subquery" in line for line in scans)
+    # The greatest day is found from partition values alone.
+    assert "ReadSchema: struct<>" in text
 
 
 def test_per_run_replay_broadcasts_the_runs(spark, folder):
