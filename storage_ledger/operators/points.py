@@ -126,6 +126,26 @@ def window_bounds(as_of: datetime | str) -> tuple[int, int]:
     return hi - MICROS_PER_DAY, hi
 
 
+# Seconds by which a point's nanoseconds can move it, either way: an int
+# nanosecond field shifts a time by less than three seconds.
+NANOS_SLACK_SECONDS = 3
+
+
+def may_have_points_between(lo: int, hi: int | None = None) -> Column:
+    """Row test: some point may lie in ``(lo, hi]`` (epoch microseconds).
+
+    A cheap test on the seconds list before anything is exploded. It keeps
+    every row that can hold such a point, with slack for the nanoseconds,
+    so the exact test on each point afterwards decides; rows without one
+    are never exploded. Without ``hi`` the range is open above.
+    """
+    low = lo // MICROS_PER_SECOND - NANOS_SLACK_SECONDS
+    if hi is None:
+        return F.exists("point_end_seconds", lambda s: s >= F.lit(low))
+    high = hi // MICROS_PER_SECOND + NANOS_SLACK_SECONDS
+    return F.exists("point_end_seconds", lambda s: (s >= F.lit(low)) & (s <= F.lit(high)))
+
+
 def in_window(points: DataFrame, as_of: datetime | str) -> DataFrame:
     """Points whose time lies in the collection window ending at ``as_of``."""
     lo, hi = window_bounds(as_of)
@@ -135,7 +155,8 @@ def in_window(points: DataFrame, as_of: datetime | str) -> DataFrame:
 
 def points_in_window(series: DataFrame, project: str, as_of: datetime | str) -> DataFrame:
     """One project's bucket-size points inside the window, as snapshot rows."""
-    return in_window(total_bytes_points(series, project, timed_only=True), as_of).select(
+    nearby = series.where(may_have_points_between(*window_bounds(as_of)))
+    return in_window(total_bytes_points(nearby, project, timed_only=True), as_of).select(
         F.col("point_time").alias("observed_at"),
         *snapshot_labels(),
         "total_bytes",

@@ -120,3 +120,28 @@ def test_lookup_has_one_row_per_key(spark, skus):
     lookup = pricing.price_lookup(frame)
     keys = [(r.region, r.storage_class) for r in lookup.collect()]
     assert len(keys) == len(set(keys))
+
+
+edge_point = st.tuples(
+    st.sampled_from([-86_400, 0]),  # near the lower or the upper bound
+    st.integers(min_value=-4, max_value=4),  # seconds off that bound
+    st.integers(min_value=-(2**31), max_value=2**31 - 1),  # any int nanoseconds
+    st.floats(min_value=0, max_value=1e12, allow_nan=False),
+)
+
+
+@SETTINGS
+@given(st.lists(st.lists(edge_point, min_size=1, max_size=3), min_size=1, max_size=6))
+def test_row_test_before_explode_changes_no_result(spark, series_points_lists):
+    from storage_ledger.operators.newest import newest_per_series
+    from storage_ledger.operators.points import in_window, total_bytes_points
+
+    rows = []
+    for i, points in enumerate(series_points_lists):
+        triples = [(AS_OF + timedelta(seconds=bound + off), nanos, value)
+                   for bound, off, nanos, value in points]
+        rows.append(series_row(f"b{i}", triples))
+    series = series_frame(spark, rows)
+    unfiltered = newest_per_series(in_window(total_bytes_points(series, "my-project"), AS_OF))
+    got = candidate_snapshots(series, "my-project", AS_OF)
+    assert rows_of(got) == rows_of(unfiltered.select(*got.columns))
