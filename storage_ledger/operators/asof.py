@@ -24,17 +24,22 @@ from storage_ledger.operators.validation import first_error
 from storage_ledger.schemas import SERIES_KEY
 
 
-def point_intervals(points: DataFrame) -> DataFrame:
+def point_intervals(points: DataFrame, with_first_landing: bool = False) -> DataFrame:
     """Per series and distinct point time, the run ends the point answers.
 
     ``points`` carries the series columns, ``point_time`` and ``total_bytes``.
     Equal times keep the greatest value. Rows are per (interval, day bucket),
-    with the six snapshot columns and the point's first rule error.
+    with the six snapshot columns and the point's first rule error; with
+    ``with_first_landing`` also ``first_fetched_at``, the earliest landing
+    that carried the point.
     """
+    aggregates = [F.max("total_bytes").alias("total_bytes")]
+    if with_first_landing:
+        aggregates.append(F.min("fetched_at").alias("first_fetched_at"))
     per_time = (
         points.where(F.col("point_time").isNotNull())
         .groupBy(*SERIES_KEY, "point_time")
-        .agg(F.max("total_bytes").alias("total_bytes"))
+        .agg(*aggregates)
     )
     start = F.unix_micros(F.col("point_time"))
     series_order = Window.partitionBy(*SERIES_KEY).orderBy("point_time")
@@ -47,6 +52,7 @@ def point_intervals(points: DataFrame) -> DataFrame:
         "total_bytes",
         start.alias("answers_from"),
         until.alias("answers_until"),
+        *(["first_fetched_at"] if with_first_landing else []),
     )
     first_day = _utc_day(F.col("answers_from"))
     last_day = _utc_day(F.col("answers_until") - F.lit(1))
@@ -77,24 +83,24 @@ def _answers(runs: DataFrame, intervals: DataFrame):
     )
 
 
-def run_candidates(runs: DataFrame, intervals: DataFrame) -> DataFrame:
+def run_candidates(
+    runs: DataFrame, intervals: DataFrame, extra_run_columns: tuple[str, ...] = ()
+) -> DataFrame:
     """Each run's candidate snapshot rows, with the first rule error of each.
 
     ``runs`` comes from ``run_ends`` and may be a stream; ``intervals`` from
-    ``point_intervals``.
+    ``point_intervals``. Any interval columns beyond the standard ones are
+    kept, as are ``extra_run_columns`` of the runs.
     """
     r, i = runs.alias("r"), intervals.alias("i")
+    standard = {"scope_project", "answers_from", "answers_until", "end_day"}
+    interval_columns = [f"i.{c}" for c in intervals.columns if c not in standard]
     return r.join(i, _answers(r, i), "inner").select(
         "r.run_id",
         "r.dataset_id",
         "r.table_id",
-        "i.observed_at",
-        "i.region",
-        "i.gcp_project",
-        "i.bucket_name",
-        "i.storage_class",
-        "i.total_bytes",
-        "i.error",
+        *[f"r.{c}" for c in extra_run_columns],
+        *interval_columns,
     )
 
 

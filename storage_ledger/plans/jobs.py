@@ -299,3 +299,8 @@ def collection_coverage(spark: SparkSession, folder: str) -> DataFrame:
     runs = _runs(spark, folder)
     counts = collection.run_counts(runs, _series(spark, folder))
     return diagnostics.collection_coverage(runs, counts)
+
+
+def late_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logged run, rows whose points landed only after the run began."""
+    return collection.late_landings(_runs(spark, folder), _series(spark, folder))

@@ -25,7 +25,7 @@ PLAN_ONLY_JOBS = [
     "normalized_pricing", "price_lookup", "priced_snapshots", "daily_cost",
     "daily_cost_by_bucket", "latest_snapshot", "latest_snapshot_per_bucket", "storage_growth",
     "snapshot_export_rows", "validate_runs", "run_counts", "daily_snapshots",
-    "unpriced_snapshot_keys", "bucket_daily_change", "collection_coverage",
+    "unpriced_snapshot_keys", "bucket_daily_change", "collection_coverage", "late_landings",
 ]
 
 
