@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from storage_ledger.plans import jobs
@@ -16,6 +18,8 @@ FOLDERS = ["sf0.01", "odd"]
 @pytest.mark.parametrize("job", reference_jobs())
 def test_job_matches_reference_sql(spark, data_dir, folder, job):
     path = f"{data_dir}/{folder}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables in TEST_DATA_DIR")
     result = getattr(jobs, job)(spark, path)
     assert_same_rows(result, path, reference_sql(job))
 
