@@ -266,7 +266,10 @@ def daily_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_snapshots_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily snapshots computed by a stream over the landed series."""
+    """Daily snapshots computed by a stream over the landed series.
+
+    The state is spread over as many partitions as the cluster runs tasks.
+    """
     work = new_work_folder(spark, "daily-stream")
     query = snapshot_stream(
         spark,
@@ -274,6 +277,7 @@ def daily_snapshots_stream(spark: SparkSession, folder: str) -> DataFrame:
         f"{work}/sink",
         f"{work}/checkpoint",
         series_file_glob="metric_series.parquet",
+        state_partitions=spark.sparkContext.defaultParallelism,
     )
     query.awaitTermination()
     return read_daily_snapshots(spark, f"{work}/sink")

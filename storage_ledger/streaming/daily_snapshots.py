@@ -98,6 +98,7 @@ def daily_snapshots_stream(
     series_file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ):
     """Start the incremental daily snapshots over series landing in a folder.
 
@@ -105,6 +106,10 @@ def daily_snapshots_stream(
     of ``window_end``; the sink and ``checkpoint_location`` together make
     every window appear exactly once across stops and restarts. Returns the
     running query; with ``available_now`` it stops after the files present.
+
+    ``state_partitions`` sets how many partitions hold the state, for this
+    query only; it is fixed by the first start and kept in the checkpoint.
+    By default the session's ``spark.sql.shuffle.partitions`` applies.
     """
     _check_anchor(anchor_seconds)
     series = read_stream(
@@ -121,4 +126,13 @@ def daily_snapshots_stream(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(sink_location)
+    if state_partitions is None:
+        return writer.start(sink_location)
+    # A query runs on a copy of the session taken when it starts, so the
+    # setting applies to this query and the session is restored at once.
+    session_value = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start(sink_location)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", session_value)

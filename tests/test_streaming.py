@@ -128,3 +128,15 @@ def test_stop_between_batches_and_resume_loses_and_repeats_nothing(spark, scratc
     run_stream(spark, landing, sink, checkpoint, anchor)
     final = read_daily_snapshots(spark, sink)
     assert rows_of(final) == rows_of(closed_windows(spark, all_rows, anchor))
+
+
+def test_state_partitions_apply_to_the_query_only(spark, scratch):
+    series_frame(spark, landings()[0]).write.parquet(f"{scratch}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = daily_snapshots_stream(
+        spark, f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt", state_partitions=3
+    )
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state_operator = query.lastProgress["stateOperators"][0]
+    assert state_operator["numShufflePartitions"] == 3
