@@ -99,3 +99,17 @@ def test_per_run_replay_broadcasts_the_runs(spark, folder):
 def test_pricing_chain_has_one_latest_export_subquery(spark, folder):
     text = plan_text(pricing.storage_skus(jobs._pricing(spark, folder)))
     assert "Subquery" in text
+
+
+def test_project_filter_prunes_a_landing_partitioned_by_project(spark, scratch):
+    from tests.builders import series_frame, series_row, utc
+
+    rows = [series_row(b, [(utc(2024, 1, 2, 9), 0, 1.0)], scope=s, project_id=s)
+            for s in ("p1", "p2") for b in ("a", "b")]
+    series_frame(spark, rows).write.partitionBy("scope_project").parquet(f"{scratch}/landing")
+    series = read_metric_series(spark, f"{scratch}/landing")
+    candidates = collection.candidate_snapshots(series, "p1", utc(2024, 1, 2, 10))
+    text = plan_text(candidates)
+    assert "PartitionFilters: [isnotnull(scope_project" in text
+    assert "(scope_project#" in text.split("PartitionFilters:")[1].splitlines()[0]
+    assert {r.gcp_project for r in candidates.collect()} == {"p1"}
