@@ -12,6 +12,7 @@ def row(bucket, seconds, nanos, doubles, ints, metric=TOTAL_BYTES_METRIC):
             seconds, nanos, doubles, ints, utc(2024, 1, 2))
 
 
+# Made-up landings, one per odd shape of the point lists.
 ODD = [
     row("full", [10, 20], [0, 5000], [1.0, 2.0], [None, None]),
     row("no-seconds", None, [0], [3.0], [None]),
