@@ -24,22 +24,21 @@ from storage_ledger.operators.validation import first_error
 from storage_ledger.schemas import SERIES_KEY
 
 
-def point_intervals(points: DataFrame, with_first_landing: bool = False) -> DataFrame:
+def point_intervals(points: DataFrame) -> DataFrame:
     """Per series and distinct point time, the run ends the point answers.
 
     ``points`` carries the series columns, ``point_time`` and ``total_bytes``.
     Equal times keep the greatest value. Rows are per (interval, day bucket),
-    with the six snapshot columns and the point's first rule error; with
-    ``with_first_landing`` also ``first_fetched_at``, the earliest landing
-    that carried the point.
+    with the six snapshot columns and the point's first rule error.
+
+    The ``lead`` runs over one series' distinct times. That is what a stream
+    can join against; batch reports over many runs use
+    ``points_in_run_windows`` instead, which has no per-series window.
     """
-    aggregates = [F.max("total_bytes").alias("total_bytes")]
-    if with_first_landing:
-        aggregates.append(F.min("fetched_at").alias("first_fetched_at"))
     per_time = (
         points.where(F.col("point_time").isNotNull())
         .groupBy(*SERIES_KEY, "point_time")
-        .agg(*aggregates)
+        .agg(F.max("total_bytes").alias("total_bytes"))
     )
     start = F.unix_micros(F.col("point_time"))
     series_order = Window.partitionBy(*SERIES_KEY).orderBy("point_time")
@@ -52,7 +51,6 @@ def point_intervals(points: DataFrame, with_first_landing: bool = False) -> Data
         "total_bytes",
         start.alias("answers_from"),
         until.alias("answers_until"),
-        *(["first_fetched_at"] if with_first_landing else []),
     )
     first_day = _utc_day(F.col("answers_from"))
     last_day = _utc_day(F.col("answers_until") - F.lit(1))
@@ -83,24 +81,24 @@ def _answers(runs: DataFrame, intervals: DataFrame):
     )
 
 
-def run_candidates(
-    runs: DataFrame, intervals: DataFrame, extra_run_columns: tuple[str, ...] = ()
-) -> DataFrame:
+def run_candidates(runs: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each run's candidate snapshot rows, with the first rule error of each.
 
     ``runs`` comes from ``run_ends`` and may be a stream; ``intervals`` from
-    ``point_intervals``. Any interval columns beyond the standard ones are
-    kept, as are ``extra_run_columns`` of the runs.
+    ``point_intervals``.
     """
     r, i = runs.alias("r"), intervals.alias("i")
-    standard = {"scope_project", "answers_from", "answers_until", "end_day"}
-    interval_columns = [f"i.{c}" for c in intervals.columns if c not in standard]
     return r.join(i, _answers(r, i), "inner").select(
         "r.run_id",
         "r.dataset_id",
         "r.table_id",
-        *[f"r.{c}" for c in extra_run_columns],
-        *interval_columns,
+        "i.observed_at",
+        "i.region",
+        "i.gcp_project",
+        "i.bucket_name",
+        "i.storage_class",
+        "i.total_bytes",
+        "i.error",
     )
 
 
@@ -113,3 +111,34 @@ def runs_without_invalid_rows(runs: DataFrame, intervals: DataFrame) -> DataFram
     r = runs.alias("r")
     bad = intervals.where(F.col("error").isNotNull()).alias("i")
     return r.join(bad, _answers(r, bad), "left_anti")
+
+
+def points_in_run_windows(runs: DataFrame, points: DataFrame) -> DataFrame:
+    """Each point paired with every run whose 24-hour window holds it.
+
+    The batch alternative to the interval join, for reports over many runs:
+    the pairs then go through the newest-point aggregation keyed by run and
+    series, which combines map-side, so even a series holding a large share
+    of all points is split over many tasks. A point at ``t`` can only be in
+    windows ending in ``[t, t + 1 day)``, so it is paired by (project, UTC
+    day of the window end) for at most two days, and the exact window test
+    decides. ``runs`` comes from ``run_ends``; ``points`` carries the series
+    columns, ``point_time``, ``total_bytes`` and ``fetched_at``.
+    """
+    start = F.unix_micros(F.col("point_time"))
+    days = F.sequence(_utc_day(start), _utc_day(start + F.lit(MICROS_PER_DAY - 1)))
+    timed = points.where(F.col("point_time").isNotNull()).withColumn(
+        "end_day", F.explode(days)
+    )
+    r, p = runs.alias("r"), timed.alias("p")
+    point_micros = F.unix_micros(F.col("p.point_time"))
+    in_window = (
+        (F.col("r.scope_project") == F.col("p.scope_project"))
+        & (F.col("r.end_day") == F.col("p.end_day"))
+        & (point_micros > F.col("r.window_end") - F.lit(MICROS_PER_DAY))
+        & (point_micros <= F.col("r.window_end"))
+    )
+    point_columns = [f"p.{c}" for c in timed.columns if c != "end_day"]
+    return r.join(p, in_window, "inner").select(
+        "r.run_id", F.col("r.started_at").alias("run_started_at"), *point_columns
+    )

@@ -21,11 +21,15 @@ from storage_ledger.operators.points import snapshot_labels
 from storage_ledger.schemas import SERIES_KEY
 
 
-def newest_per_series(points: DataFrame, by: list[str | Column] | None = None) -> DataFrame:
+def newest_per_series(
+    points: DataFrame, by: list[str | Column] | None = None, first_landing: bool = False
+) -> DataFrame:
     """One snapshot row per series (and per ``by`` group) from its newest point.
 
     ``points`` carries the series columns, ``point_time`` and ``total_bytes``.
-    Points without a time are ignored.
+    Points without a time are ignored. With ``first_landing`` (batch only)
+    the row also gets ``first_fetched_at``: the earliest ``fetched_at`` of
+    the landings that carried the chosen point.
     """
     by = list(by or [])
     timed = points.where(F.col("point_time").isNotNull())
@@ -38,21 +42,31 @@ def newest_per_series(points: DataFrame, by: list[str | Column] | None = None) -
             .drop("newest")
         )
     else:
-        per_time = timed.groupBy(*by, *SERIES_KEY, "point_time").agg(
-            F.max("total_bytes").alias("total_bytes")
-        )
-        group_names = [c for c in per_time.columns if c not in ("point_time", "total_bytes")]
-        newest = per_time.groupBy(*group_names).agg(
+        per_time_aggregates = [F.max("total_bytes").alias("total_bytes")]
+        newest_aggregates = [
             F.max("point_time").alias("observed_at"),
             F.max_by("total_bytes", "point_time").alias("newest_bytes"),
-        )
+        ]
+        if first_landing:
+            per_time_aggregates.append(F.min("fetched_at").alias("first_fetched_at"))
+            newest_aggregates.append(
+                F.max_by("first_fetched_at", "point_time").alias("first_fetched_at")
+            )
+        per_time = timed.groupBy(*by, *SERIES_KEY, "point_time").agg(*per_time_aggregates)
+        aggregated = ("point_time", "total_bytes", "first_fetched_at")
+        group_names = [c for c in per_time.columns if c not in aggregated]
+        newest = per_time.groupBy(*group_names).agg(*newest_aggregates)
     group_columns = [
-        c for c in newest.columns if c not in SERIES_KEY and c not in ("observed_at", "newest_bytes")
+        c
+        for c in newest.columns
+        if c not in SERIES_KEY and c not in ("observed_at", "newest_bytes", "first_fetched_at")
     ]
+    extra = ["first_fetched_at"] if first_landing else []
     return newest.select(
         *group_columns,
         "scope_project",
         "observed_at",
         *snapshot_labels(),
         F.col("newest_bytes").alias("total_bytes"),
+        *extra,
     )
