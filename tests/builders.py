@@ -24,6 +24,11 @@ def utc(*parts) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
 
 
+def as_utc(value: datetime | None) -> datetime | None:
+    """A collected timestamp, which Python gets in its local zone, in UTC."""
+    return None if value is None else value.astimezone(timezone.utc)
+
+
 def epoch_seconds(moment: datetime) -> int:
     return int((moment - utc(1970, 1, 1)).total_seconds() // 1)
 

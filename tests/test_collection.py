@@ -14,7 +14,7 @@ from storage_ledger.plans.collection import (
     collect_snapshots,
 )
 from storage_ledger.sources import create_snapshot_table, read_snapshot_table
-from tests.builders import series_frame, series_row, utc
+from tests.builders import as_utc, series_frame, series_row, utc
 
 AS_OF = datetime(2024, 1, 3, 2, 0, 0, 750000, tzinfo=timezone.utc)
 
@@ -51,7 +51,7 @@ EXPECTED = {
 
 def as_set(df):
     return {
-        (r.observed_at.replace(tzinfo=timezone.utc),) + tuple(r)[1:]
+        (as_utc(r.observed_at),) + tuple(r)[1:]
         for r in df.select("observed_at", "region", "gcp_project", "bucket_name",
                            "storage_class", "total_bytes").collect()
     }

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from storage_ledger.streaming import daily_snapshots, daily_snapshots_stream, read_daily_snapshots
-from tests.builders import series_frame, series_row, utc
+from tests.builders import as_utc, series_frame, series_row, utc
 
 LATENESS_DAYS = 4
 
@@ -89,9 +89,9 @@ def test_windows_end_at_the_anchor_and_include_their_end(spark):
         series_row("a", [(utc(2024, 1, 2, 2), 0, 1.0)]),
         series_row("b", [(utc(2024, 1, 2, 2, 0, 1), 0, 2.0)]),
     ]
-    got = {(r.bucket_name, r.window_end.isoformat())
+    got = {(r.bucket_name, as_utc(r.window_end))
            for r in daily_snapshots(series_frame(spark, rows), 7200).collect()}
-    assert got == {("a", "2024-01-02T02:00:00"), ("b", "2024-01-03T02:00:00")}
+    assert got == {("a", utc(2024, 1, 2, 2)), ("b", utc(2024, 1, 3, 2))}
 
 
 def test_backfill_window_equals_the_collection_run_ending_there(spark):
@@ -140,3 +140,19 @@ def test_state_partitions_apply_to_the_query_only(spark, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state_operator = query.lastProgress["stateOperators"][0]
     assert state_operator["numShufflePartitions"] == 3
+
+
+def test_windows_follow_any_anchor(spark):
+    import pytest
+
+    rows = [series_row("a", [(utc(2024, 1, 2, 0, 0, 0), 0, 1.0)]),
+            series_row("b", [(utc(2024, 1, 2, 23, 59, 59), 0, 2.0)])]
+    series = series_frame(spark, rows)
+    at_midnight = {(r.bucket_name, as_utc(r.window_end))
+                   for r in daily_snapshots(series, 0).collect()}
+    assert at_midnight == {("a", utc(2024, 1, 2)), ("b", utc(2024, 1, 3))}
+    last_second = {(r.bucket_name, as_utc(r.window_end))
+                   for r in daily_snapshots(series, 86_399).collect()}
+    assert last_second == {("a", utc(2024, 1, 2, 23, 59, 59)), ("b", utc(2024, 1, 2, 23, 59, 59))}
+    with pytest.raises(ValueError):
+        daily_snapshots(series, 86_400)
