@@ -13,7 +13,15 @@ from storage_ledger.operators import pricing, reports
 from storage_ledger.operators.points import point_snapshots
 from storage_ledger.operators.validation import rejected, validate
 from storage_ledger.plans.collection import candidate_snapshots
-from tests.builders import PRICE_LIST, pricing_frame, series_frame, series_row, snapshot_frame, utc
+from tests.builders import (
+    PRICE_LIST,
+    as_utc,
+    pricing_frame,
+    series_frame,
+    series_row,
+    snapshot_frame,
+    utc,
+)
 
 SETTINGS = settings(
     max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture]
@@ -145,3 +153,24 @@ def test_row_test_before_explode_changes_no_result(spark, series_points_lists):
     unfiltered = newest_per_series(in_window(total_bytes_points(series, "my-project"), AS_OF))
     got = candidate_snapshots(series, "my-project", AS_OF)
     assert rows_of(got) == rows_of(unfiltered.select(*got.columns))
+
+
+@SETTINGS
+@given(
+    st.lists(st.lists(edge_point, min_size=1, max_size=3), min_size=1, max_size=5),
+    st.integers(min_value=0, max_value=86_399),
+)
+def test_every_backfill_window_equals_the_collection_ending_there(spark, lists, anchor):
+    from storage_ledger.streaming import daily_snapshots
+
+    rows = []
+    for i, points in enumerate(lists):
+        triples = [(AS_OF + timedelta(seconds=bound + off), nanos, value)
+                   for bound, off, nanos, value in points]
+        rows.append(series_row(f"b{i}", triples))
+    series = series_frame(spark, rows)
+    backfill = daily_snapshots(series, anchor)
+    for (end,) in backfill.select("window_end").distinct().collect():
+        window = backfill.where(F.col("window_end") == F.lit(end)).drop("window_end")
+        collected = candidate_snapshots(series, "my-project", as_utc(end))
+        assert rows_of(window.drop("scope_project")) == rows_of(collected)
