@@ -174,3 +174,37 @@ def test_every_backfill_window_equals_the_collection_ending_there(spark, lists,
         window = backfill.where(F.col("window_end") == F.lit(end)).drop("window_end")
         collected = candidate_snapshots(series, "my-project", as_utc(end))
         assert rows_of(window.drop("scope_project")) == rows_of(collected)
+
+
+@SETTINGS
+@given(
+    st.lists(st.lists(edge_point, min_size=1, max_size=3), min_size=1, max_size=4),
+    st.lists(
+        st.tuples(st.integers(min_value=-2, max_value=2), st.integers(0, 999_999)),
+        min_size=1, max_size=4,
+    ),
+)
+def test_many_run_paths_equal_single_run_collections(spark, lists, starts):
+    from storage_ledger.operators.asof import point_intervals, run_candidates
+    from storage_ledger.operators.points import total_bytes_points
+    from storage_ledger.plans.collection import run_candidate_rows, runnable_runs
+    from tests.builders import run_frame
+
+    rows = []
+    for i, points in enumerate(lists):
+        triples = [(AS_OF + timedelta(seconds=bound + off), nanos, value)
+                   for bound, off, nanos, value in points]
+        rows.append(series_row(f"b{i}", triples))
+    series = series_frame(spark, rows)
+    run_rows = [(i, "my-project", AS_OF + timedelta(seconds=sec, microseconds=micros))
+                for i, (sec, micros) in enumerate(starts)]
+    runs = run_frame(spark, run_rows)
+    columns = ["observed_at", "region", "gcp_project", "bucket_name", "storage_class",
+               "total_bytes"]
+    batch = run_candidate_rows(runs, series)
+    intervals = point_intervals(total_bytes_points(series, timed_only=True))
+    streamed = run_candidates(runnable_runs(runs), intervals)
+    for run_id, _, started in run_rows:
+        single = rows_of(candidate_snapshots(series, "my-project", started))
+        assert rows_of(batch.where(F.col("run_id") == run_id).select(*columns)) == single
+        assert rows_of(streamed.where(F.col("run_id") == run_id).select(*columns)) == single
