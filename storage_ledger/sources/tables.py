@@ -13,25 +13,38 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Parquet scan with an explicit schema: nothing is inferred."""
-    return spark.read.schema(schema).parquet(path)
+# File formats a landed table can be read from: columnar Parquet, or JSON
+# lines as an API export is often landed.
+FILE_FORMATS = ("parquet", "json")
 
 
-def read_metric_series(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, TABLE_SCHEMAS["metric_series"])
+def _check_format(file_format: str) -> str:
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"file format must be one of {FILE_FORMATS}, not {file_format!r}")
+    return file_format
 
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, TABLE_SCHEMAS["bucket_snapshots"])
+def read_table(
+    spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """Scan with an explicit schema: nothing is inferred, in either format."""
+    return spark.read.schema(schema).format(_check_format(file_format)).load(path)
+
+
+def read_metric_series(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    return read_table(spark, path, TABLE_SCHEMAS["metric_series"], file_format)
+
+
+def read_snapshots(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    return read_table(spark, path, TABLE_SCHEMAS["bucket_snapshots"], file_format)
 
 
-def read_collection_runs(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, TABLE_SCHEMAS["collection_runs"])
+def read_collection_runs(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    return read_table(spark, path, TABLE_SCHEMAS["collection_runs"], file_format)
 
 
-def read_pricing_export(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, TABLE_SCHEMAS["pricing_export"])
+def read_pricing_export(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    return read_table(spark, path, TABLE_SCHEMAS["pricing_export"], file_format)
 
 
 def read_stream(
@@ -40,15 +53,16 @@ def read_stream(
     schema: T.StructType,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Parquet files landing in ``directory`` as a stream, oldest file first.
+    """Files landing in ``directory`` as a stream, oldest file first.
 
     ``file_glob`` restricts the stream to matching file names, so one table
     can be streamed from a folder that holds several.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).format(_check_format(file_format))
     if file_glob is not None:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(directory)
+    return reader.load(directory)

@@ -99,6 +99,7 @@ def daily_snapshots_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     state_partitions: int | None = None,
+    file_format: str = "parquet",
 ):
     """Start the incremental daily snapshots over series landing in a folder.
 
@@ -110,10 +111,11 @@ def daily_snapshots_stream(
     ``state_partitions`` sets how many partitions hold the state, for this
     query only; it is fixed by the first start and kept in the checkpoint.
     By default the session's ``spark.sql.shuffle.partitions`` applies.
+    Landings may be Parquet or JSON lines (``file_format``).
     """
     _check_anchor(anchor_seconds)
     series = read_stream(
-        spark, series_folder, METRIC_SERIES, series_file_glob, max_files_per_trigger
+        spark, series_folder, METRIC_SERIES, series_file_glob, max_files_per_trigger, file_format
     )
     points = _timed_points(series).withWatermark("window_time", lateness)
     rows = daily_snapshot_rows(points.where(_is_total_bytes_point()), anchor_seconds)
