@@ -32,11 +32,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding the tables as <name>.parquet")
     parser.add_argument("output", nargs="?", help="new folder for the result")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without output")
+    parser.add_argument(
+        "--format", choices=["parquet", "json"], default="parquet", help="output file format"
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"storage_ledger {args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.tables)
     if args.output:
-        result.write.parquet(args.output)
+        result.write.format(args.format).save(args.output)
     else:
         result.show(args.rows, truncate=False)
 

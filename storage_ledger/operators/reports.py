@@ -114,7 +114,10 @@ def storage_growth(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshot_export_rows(snapshots: DataFrame) -> DataFrame:
-    """Snapshot rows with ``observed_at`` as UTC text with microseconds."""
+    """Snapshot rows with ``observed_at`` as UTC text with microseconds.
+
+    ``sources.export_snapshot_rows`` writes the same rows as JSON lines.
+    """
     return snapshots.select(
         utc_text(F.col("observed_at")).alias("observed_at"), *SNAPSHOT_COLUMNS[1:]
     )

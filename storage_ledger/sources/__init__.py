@@ -3,6 +3,7 @@
 from storage_ledger.sources.snapshot_table import (
     append_snapshots,
     create_snapshot_table,
+    export_snapshot_rows,
     read_snapshot_table,
     with_observation_date,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "register_views",
     "append_snapshots",
     "create_snapshot_table",
+    "export_snapshot_rows",
     "read_collection_runs",
     "read_metric_series",
     "read_pricing_export",

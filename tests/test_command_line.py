@@ -19,3 +19,8 @@ def test_job_result_is_written_to_a_new_folder(spark, data_dir, scratch):
     assert spark.read.parquet(output).count() > 0
     with pytest.raises(Exception, match="already exists"):
         main(["price_lookup", f"{data_dir}/sf0.001", output])
+
+
+def test_result_can_be_written_as_json(spark, data_dir, scratch):
+    main(["latest_snapshot", f"{data_dir}/sf0.001", f"{scratch}/json", "--format", "json"])
+    assert spark.read.json(f"{scratch}/json").count() > 0
