@@ -68,3 +68,9 @@ def test_repeated_rows_change_nothing_in_the_lookup(spark):
     doubled = pricing_frame(spark, PRICE_LIST + PRICE_LIST)
     assert lookup_dict(pricing.price_lookup(doubled)) == EXPECTED_LOOKUP
     assert pricing.latest_pricing_export(doubled).count() == 2 * (len(PRICE_LIST) - 1)
+
+
+def test_null_location_element_is_dropped_with_global(spark):
+    rows = [sku_row("Nearline Storage Oslo", [None, "north1", "global"], [0.01])]
+    got = [r.raw_location for r in pricing.unnested_skus(pricing_frame(spark, rows)).collect()]
+    assert got == ["north1"]
