@@ -35,9 +35,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument(
         "--format", choices=["parquet", "json"], default="parquet", help="output file format"
     )
+    parser.add_argument("--project", help="scope project, for the single-run jobs")
+    parser.add_argument("--as-of", dest="as_of", help="window end (ISO time), single-run jobs")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    accepted = inspect.signature(job).parameters
+    options = {
+        name: getattr(args, name)
+        for name in ("project", "as_of")
+        if getattr(args, name) is not None
+    }
+    refused = [name for name in options if name not in accepted]
+    if refused:
+        parser.error(f"{args.job} takes no {', '.join(refused)}")
     spark = SparkSession.builder.appName(f"storage_ledger {args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.tables)
+    result = job(spark, args.tables, **options)
     if args.output:
         result.write.format(args.format).save(args.output)
     else:
