@@ -35,3 +35,12 @@ def test_report_sql_runs_on_the_views(spark, data_dir):
         ORDER BY observation_date ASC, monthly_cost_usd DESC
     """)
     assert same(cost, jobs.daily_cost(spark, folder))
+
+
+def test_report_views_equal_the_jobs(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    names = register_views(spark, folder, reports=True)
+    assert "daily_cost" in names and "storage_growth" in names
+    assert same(spark.table("daily_cost"), jobs.daily_cost(spark, folder))
+    top = spark.sql("SELECT gcp_project, max(gibibytes) AS g FROM daily_cost GROUP BY 1")
+    assert top.count() > 0
