@@ -74,3 +74,25 @@ def test_rejected_rows_list_every_broken_rule_in_order(spark):
         "region cannot be null or empty; totalBytes cannot be negative",
         "observedAt cannot be null; bucketName cannot be null or empty",
     ])
+
+
+def test_spark_and_python_blank_tests_agree(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from storage_ledger.functions import is_blank
+    from storage_ledger.functions.text import WHITESPACE_CHARS, is_blank_text
+
+    alphabet = st.sampled_from(
+        sorted(WHITESPACE_CHARS) + ["\u00a0", "\u2007", "\u202f", "\u0085", "a", "\U0001F600"]
+    )
+
+    @settings(max_examples=5, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.text(alphabet=alphabet, max_size=4), min_size=1, max_size=40))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "v string")
+        got = [r.blank for r in df.select(is_blank(F.col("v")).alias("blank")).collect()]
+        assert got == [is_blank_text(v) for v in values]
+
+    check()
