@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storage_ledger.llm.tables import map_text
+from storage_ledger.llm.tables import map_text, text_chunks
 from storage_ledger.llm.words import words_of
 
 #: Slots for hashed words, and length of a feature's vector.
@@ -205,19 +205,20 @@ def train(documents: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS)
     return fit(slots, structure.reshape(-1, STRUCTURE), table["quality"].to_numpy())
 
 
-def score_documents(documents: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """doc_id and score of each document; null and empty texts are scored too."""
+def with_scores(documents: DataFrame, model: FactorisationMachine) -> DataFrame:
+    """``documents`` with a column score; null and empty texts are scored too."""
     shared = documents.sparkSession.sparkContext.broadcast(
         (model.weights, model.vectors, model.centre, model.spread)
     )
 
-    def score(batch: pa.RecordBatch, texts: list[bytes | None]) -> Iterator[pa.RecordBatch]:
-        scores = FactorisationMachine(*shared.value).scores(texts)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(scores)], names=["doc_id", "score"]
-        )
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        machine = FactorisationMachine(*shared.value)
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        found = [machine.scores(values) for _, values in text_chunks([batch], "text")]
+        return pa.array(np.concatenate([np.zeros(0), *found]))
 
-    return map_text(documents.select("doc_id", "text"), score, "doc_id bigint, score double")
+    return documents.withColumn("score", score("text"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -235,7 +236,7 @@ def document_quality(
     language, the source and the id are no features. Other columns are ignored.
     """
     model = train(documents, labels.where(~held_out(F.col("doc_id"))))
-    return score_documents(documents, model).select(
+    return with_scores(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
     )

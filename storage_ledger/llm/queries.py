@@ -17,6 +17,7 @@ from storage_ledger.llm.html_text import extract_pages
 from storage_ledger.llm.near_duplicates import near_duplicate_groups
 from storage_ledger.llm.packing import pack_documents
 from storage_ledger.llm.quality import document_quality
+from storage_ledger.llm.repeats import repeated_spans
 from storage_ledger.llm.sharding import balanced_shards
 from storage_ledger.llm.tables import read_table
 from storage_ledger.llm.url_rules import UrlRule, judge_urls
@@ -64,6 +65,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return archive_round_trip(read_table(spark, folder, "pages"))
 
 
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once strings of 50 bytes that earlier ones hold are gone."""
+    return repeated_spans(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length in code points."""
     return extract_pages(read_table(spark, folder, "pages")).withColumn(
