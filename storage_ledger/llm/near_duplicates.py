@@ -9,7 +9,8 @@ components with alternating large-star and small-star steps.
 Documents with equal sets are one class throughout, so copies cost nothing.
 Within a bucket no pairs are listed: members are compared with one pivot, the
 components are contracted, and only buckets that still hold several components
-go on with their next pivot.
+go on with other pivots, until ``QUIET_ROUNDS`` rounds find no link. Linked
+documents share many buckets, most of them small, so this leaves them ample chance.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storage_ledger.llm.tables import map_text, stored
@@ -32,6 +33,9 @@ BANDS, BAND_ROWS = 28, 4
 #: The signature of a pair may fall this far below the least similarity: five
 #: standard deviations of its estimate.
 SIGNATURE_SLACK = 0.2
+#: Pivots of a bucket in each round after the first, and rounds without a new link
+#: after which no more are tried.
+LATER_PIVOTS, QUIET_ROUNDS = 8, 2
 
 SIGNATURE_SCHEMA = (
     "doc_id bigint, n_shingles bigint, set_key binary, signature binary, bands array<bigint>"
@@ -181,24 +185,35 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = after
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """Members of a bucket paired with its pivot, if sizes allow the similarity.
+def _candidates(members: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs (a, b) of a bucket's pivots and the members that they could be linked with.
 
-    ``members`` has band, node, n_shingles and component. The pivot is the first
-    node; members of its own component need no comparison.
+    ``members`` has band, node, n_shingles and component. Each turn draws other
+    pivots. A member needs no comparison if it is in the pivot's component or its
+    set is too small or large for the similarity.
     """
-    first = F.min(F.struct("node", "n_shingles", "component"))
-    pivots = members.groupBy("band").agg(first.alias("pivot"))
-    return members.join(pivots, "band").select(
-        "band", "node", "n_shingles", "component", F.col("pivot.node").alias("pivot"),
-        (
-            (F.col("component") != F.col("pivot.component"))
-            & (
-                100 * F.least("n_shingles", "pivot.n_shingles")
-                >= SIMILARITY_PERCENT * F.greatest("n_shingles", "pivot.n_shingles")
-            )
-        ).alias("open"),
+    drawn = [
+        F.min(F.struct(F.xxhash64("node", F.lit(turn), F.lit(i)), "node", "n_shingles", "component"))
+        for i in range(LATER_PIVOTS if turn else 1)
+    ]
+    pivots = members.groupBy("band").agg(F.array(*drawn).alias("drawn"))
+    pivots = pivots.select("band", F.explode("drawn").alias("pivot"))
+    smaller = F.least("n_shingles", "pivot.n_shingles")
+    larger = F.greatest("n_shingles", "pivot.n_shingles")
+    other = F.col("component") != F.col("pivot.component")
+    return (
+        members.join(pivots, "band").where(other & (100 * smaller >= percent * larger))
+        .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
+        .distinct()
+    )
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one component."""
+    spread = members.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")
     )
+    return members.join(spread.where("low < high").select("band"), "band", "left_semi")
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -218,35 +233,28 @@ def near_duplicate_groups(documents: DataFrame, percent: int = SIMILARITY_PERCEN
         F.explode("bands").alias("band"), F.col("doc_id").alias("node"), "n_shingles",
         F.col("doc_id").alias("component"),
     )
-    crowded = members.groupBy("band").agg(F.min("node").alias("x"), F.max("node").alias("y"))
-    members = stored(
-        members.join(crowded.where("x < y").select("band"), "band", "left_semi"), "buckets"
-    )
+    members = stored(_unsettled(members), "buckets")
     sketches = nodes.select("doc_id", "signature")
-    links, components = None, None
-    while True:
-        compared = stored(_candidates(members), "candidates")
-        pairs = compared.where("open").select(
-            F.col("pivot").alias("a"), F.col("node").alias("b")
-        ).distinct()
-        pairs = pairs.join(sketches.toDF("a", "signature_a"), "a").join(
-            sketches.toDF("b", "signature_b"), "b"
+    components = nodes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
+    turn = quiet = 0
+    while quiet < QUIET_ROUNDS and not members.isEmpty():
+        pairs = (
+            _candidates(members, percent, turn)
+            .join(sketches.toDF("a", "signature_a"), "a")
+            .join(sketches.toDF("b", "signature_b"), "b")
         )
         near = stored(_similar_signatures(pairs, percent / 100 - SIGNATURE_SLACK), "pairs")
         found = stored(_confirmed(near, documents, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
-        # The pivot has met all others of its bucket, so it leaves.
-        rest = compared.where("node <> pivot").select("band", "node", "n_shingles")
-        rest = rest.join(components, "node", "left").withColumn(
+        turn += 1
+        if found.isEmpty():
+            quiet += 1
+            continue
+        quiet = 0
+        components = connected_components(components.toDF("a", "b").unionByName(found))
+        members = members.drop("component").join(components, "node", "left").withColumn(
             "component", F.coalesce("component", "node")
         )
-        spread = rest.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        members = stored(
-            rest.join(spread.where("x < y").select("band"), "band", "left_semi"), "buckets"
-        )
-        if members.isEmpty():
-            break
+        members = stored(_unsettled(members), "buckets")
     groups = classes.join(components, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component")
     )

@@ -218,13 +218,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         F.max_by("payload_bytes", F.struct("payload_bytes", "digest")).alias("response_bytes"),
         F.max_by("digest", F.struct("payload_bytes", "digest")).alias("response_digest"),
     )
-    return records.join(responses, "refers_to", "left").select(
-        "page_id",
-        F.coalesce("response_bytes", "payload_bytes").alias("payload_bytes"),
-        F.coalesce("response_digest", "digest").alias("payload_digest"),
-        "record_type",
-        "refers_to",
+    columns = ["page_id", "payload_bytes", "digest", "record_type", "refers_to"]
+    revisits = records.where("refers_to is not null").join(responses, "refers_to", "left").select(
+        "page_id", F.col("response_bytes").alias("payload_bytes"),
+        F.col("response_digest").alias("digest"), "record_type", "refers_to",
     )
+    stored_whole = records.where("refers_to is null").select(columns)
+    return stored_whole.unionByName(revisits).withColumnRenamed("digest", "payload_digest")
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
