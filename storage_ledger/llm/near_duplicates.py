@@ -24,18 +24,19 @@ from pyspark.sql import functions as F
 
 from storage_ledger.llm.tables import map_text, stored
 from storage_ledger.llm.words import BETWEEN_SPACES, mixed, powers, words_of
+from storage_ledger.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
 #: Least Jaccard similarity of linked documents, in percent.
 SIMILARITY_PERCENT = 75
 #: 28 bands of 4 minima miss a pair at the least similarity once in 40,000.
 BANDS, BAND_ROWS = 28, 4
-#: The signature of a pair may fall this far below the least similarity: five
-#: standard deviations of its estimate.
-SIGNATURE_SLACK = 0.2
+#: The signature of a pair may fall this far below the least similarity: over
+#: three standard deviations of its estimate.
+SIGNATURE_SLACK = 0.15
 #: Pivots of a bucket in each round after the first, and rounds without a new link
 #: after which no more are tried.
-LATER_PIVOTS, QUIET_ROUNDS = 8, 2
+LATER_PIVOTS, QUIET_ROUNDS = 6, 2
 
 SIGNATURE_SCHEMA = (
     "doc_id bigint, n_shingles bigint, set_key binary, signature binary, bands array<bigint>"
@@ -142,9 +143,14 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFram
                     keep.append(shared > 0 and 100 * shared >= percent * union)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    text = documents.select("doc_id", "text")
-    joined = pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a bigint, b bigint")
+    # Few pairs go to the texts, so that only the texts of pairs are shuffled.
+    few = broadcast_if_small(pairs)
+    sides = [
+        documents.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")).join(few, side)
+        for side in ("a", "b")
+    ]
+    joined = sides[0].join(sides[1], ["a", "b"]).select("a", "b", "text_a", "text_b")
+    return joined.mapInArrow(confirm, "a bigint, b bigint")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -236,15 +242,20 @@ def near_duplicate_groups(documents: DataFrame, percent: int = SIMILARITY_PERCEN
     members = stored(_unsettled(members), "buckets")
     sketches = nodes.select("doc_id", "signature")
     components = nodes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
+    met: list[DataFrame] = []  # pairs already compared in full
     turn = quiet = 0
     while quiet < QUIET_ROUNDS and not members.isEmpty():
+        pairs = _candidates(members, percent, turn)
+        for earlier in met:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
         pairs = (
-            _candidates(members, percent, turn)
+            pairs
             .join(sketches.toDF("a", "signature_a"), "a")
             .join(sketches.toDF("b", "signature_b"), "b")
         )
         near = stored(_similar_signatures(pairs, percent / 100 - SIGNATURE_SLACK), "pairs")
         found = stored(_confirmed(near, documents, percent), "links")
+        met.append(near)
         turn += 1
         if found.isEmpty():
             quiet += 1
