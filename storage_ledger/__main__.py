@@ -45,6 +45,13 @@ def main(argv: list[str] | None = None) -> None:
         for name in ("project", "as_of")
         if getattr(args, name) is not None
     }
+    missing = [
+        name
+        for name, parameter in accepted.items()
+        if name in ("project", "as_of") and parameter.default is parameter.empty and not options.get(name, "").strip()
+    ]
+    if missing:
+        parser.error(f"{args.job} needs --{' and --'.join(missing).replace('_', '-')}")
     refused = [name for name in options if name not in accepted]
     if refused:
         parser.error(f"{args.job} takes no {', '.join(refused)}")
@@ -53,7 +60,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.output:
         result.write.format(args.format).save(args.output)
     else:
-        result.show(args.rows, truncate=False)
+        shown = result.persist()
+        shown.show(args.rows, truncate=False)
+        left = shown.count() - args.rows
+        if left > 0:
+            print(f"{left} more rows not printed; name an output folder to get all")
 
 
 if __name__ == "__main__":

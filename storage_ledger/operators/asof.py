@@ -1,62 +1,16 @@
-"""As-of selection of each series' newest point for many runs at once.
+"""As-of pairing of landed points with many collection runs at once.
 
 A run ending at ``hi`` keeps, per series of its project, the newest point with
-``hi - 86400 s < t <= hi``. Seen from a point, it is chosen by exactly the
-runs whose ``hi`` lies in ``[t, min(next t of the series, t + 86400 s))``:
-the point answers every run end from its own time until a newer point
-arrives or it ages out of the window.
-
-So instead of grouping all runs' points, each distinct point is turned into
-that interval once, and runs find their rows by an interval join. The join
-is bucketed by the UTC day of ``hi``; an interval is at most one day long,
-so it spans at most two day buckets, and a run meets only the intervals of
-its project and day. Output rows are exactly the runs' candidate rows.
+``hi - 86400 s < t <= hi``. Points meet the runs of their project by the UTC day
+of the window end; the newest-point aggregation then chooses.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storage_ledger.functions import MICROS_PER_DAY, floor_div, whole_seconds_micros
-from storage_ledger.operators.points import snapshot_labels
-from storage_ledger.operators.validation import first_error
-from storage_ledger.schemas import SERIES_KEY
-
-
-def point_intervals(points: DataFrame) -> DataFrame:
-    """Per series and distinct point time, the run ends the point answers.
-
-    ``points`` carries the series columns, ``point_time`` and ``total_bytes``.
-    Equal times keep the greatest value. Rows are per (interval, day bucket),
-    with the six snapshot columns and the point's first rule error.
-
-    The ``lead`` runs over one series' distinct times. That is what a stream
-    can join against; batch reports over many runs use
-    ``points_in_run_windows`` instead, which has no per-series window.
-    """
-    per_time = (
-        points.where(F.col("point_time").isNotNull())
-        .groupBy(*SERIES_KEY, "point_time")
-        .agg(F.max("total_bytes").alias("total_bytes"))
-    )
-    start = F.unix_micros(F.col("point_time"))
-    series_order = Window.partitionBy(*SERIES_KEY).orderBy("point_time")
-    aged_out = start + F.lit(MICROS_PER_DAY)
-    until = F.least(F.coalesce(F.lead(start).over(series_order), aged_out), aged_out)
-    intervals = per_time.select(
-        "scope_project",
-        F.col("point_time").alias("observed_at"),
-        *snapshot_labels(),
-        "total_bytes",
-        start.alias("answers_from"),
-        until.alias("answers_until"),
-    )
-    first_day = _utc_day(F.col("answers_from"))
-    last_day = _utc_day(F.col("answers_until") - F.lit(1))
-    return intervals.withColumn("error", first_error()).withColumn(
-        "end_day", F.explode(F.sequence(first_day, last_day))
-    )
 
 
 def _utc_day(micros):
@@ -72,52 +26,10 @@ def run_ends(runs: DataFrame) -> DataFrame:
     )
 
 
-def _answers(runs: DataFrame, intervals: DataFrame):
-    return (
-        (runs["scope_project"] == intervals["scope_project"])
-        & (runs["end_day"] == intervals["end_day"])
-        & (intervals["answers_from"] <= runs["window_end"])
-        & (runs["window_end"] < intervals["answers_until"])
-    )
-
-
-def run_candidates(runs: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Each run's candidate snapshot rows, with the first rule error of each.
-
-    ``runs`` comes from ``run_ends`` and may be a stream; ``intervals`` from
-    ``point_intervals``.
-    """
-    r, i = runs.alias("r"), intervals.alias("i")
-    return r.join(i, _answers(r, i), "inner").select(
-        "r.run_id",
-        "r.dataset_id",
-        "r.table_id",
-        "i.observed_at",
-        "i.region",
-        "i.gcp_project",
-        "i.bucket_name",
-        "i.storage_class",
-        "i.total_bytes",
-        "i.error",
-    )
-
-
-def runs_without_invalid_rows(runs: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Runs none of whose candidate rows breaks a snapshot rule.
-
-    An anti join against the invalid intervals only, which are few; it works
-    with ``runs`` as a stream because the intervals are static.
-    """
-    r = runs.alias("r")
-    bad = intervals.where(F.col("error").isNotNull()).alias("i")
-    return r.join(bad, _answers(r, bad), "left_anti")
-
-
 def points_in_run_windows(runs: DataFrame, points: DataFrame) -> DataFrame:
     """Each point paired with every run whose 24-hour window holds it.
 
-    The batch alternative to the interval join, for reports over many runs:
-    the pairs then go through the newest-point aggregation keyed by run and
+    The pairs then go through the newest-point aggregation keyed by run and
     series, which combines map-side, so even a series holding a large share
     of all points is split over many tasks. A point at ``t`` can only be in
     windows ending in ``[t, t + 1 day)``, so it is paired by (project, UTC

@@ -14,10 +14,10 @@ DEFAULT_BROADCAST_ROWS = 200_000
 def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``side`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    The count runs on ``side`` alone, stopping after ``max_rows + 1`` rows.
+    The count runs on ``side`` alone, partition by partition.
     A larger side keeps no hint and joins by shuffle, where adaptive
     execution can still split skewed keys.
     """
-    if side.limit(max_rows + 1).count() <= max_rows:
+    if side.count() <= max_rows:
         return F.broadcast(side)
     return side

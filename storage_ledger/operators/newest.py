@@ -1,15 +1,8 @@
 """Newest point per series: the collection's top-1 reduction.
 
-The newest point is the one with the greatest time and, on a tie, the
-greater value. For a batch input this takes two hash aggregations: first
-the greatest value per series and time, which also collapses repeated
-landings map-side, then ``max_by(value, time)`` per series, which is exact
-because times are unique by then. Both have fixed-width buffers, so Spark
-plans them as partial plus final ``HashAggregate``; a series-heavy project
-spreads over many tasks because the key is the whole series.
-
-A stream instead keeps one ``max(struct(time, value))`` per key: a single
-stateful aggregation whose state is exactly the current newest point.
+The newest point is the one with the greatest time and, on a tie, the greater
+value: the greatest (time, value) pair of the series. That is one aggregation,
+combined before its only shuffle, in batches and streams alike.
 """
 
 from __future__ import annotations
@@ -27,35 +20,26 @@ def newest_per_series(
     """One snapshot row per series (and per ``by`` group) from its newest point.
 
     ``points`` carries the series columns, ``point_time`` and ``total_bytes``.
-    Points without a time are ignored. With ``first_landing`` (batch only)
-    the row also gets ``first_fetched_at``: the earliest ``fetched_at`` of
-    the landings that carried the chosen point.
+    Points without a time are ignored. With ``first_landing`` the row also
+    gets ``first_fetched_at``: the earliest ``fetched_at`` of the landings
+    that carried the chosen point.
     """
-    by = list(by or [])
-    timed = points.where(F.col("point_time").isNotNull())
-    if points.isStreaming:
-        newest = (
-            timed.groupBy(*by, *SERIES_KEY)
-            .agg(F.max(F.struct("point_time", "total_bytes")).alias("newest"))
-            .select("*", F.col("newest.point_time").alias("observed_at"),
-                    F.col("newest.total_bytes").alias("newest_bytes"))
-            .drop("newest")
+    compared = ["point_time", "total_bytes"]
+    if first_landing:
+        # Negated, so that the greatest triple has the earliest fetch.
+        compared.append((-F.unix_micros("fetched_at")).alias("fetched_before"))
+    newest = (
+        points.where(F.col("point_time").isNotNull())
+        .groupBy(*(by or []), *SERIES_KEY)
+        .agg(F.max(F.struct(*compared)).alias("newest"))
+        .withColumn("observed_at", F.col("newest.point_time"))
+        .withColumn("newest_bytes", F.col("newest.total_bytes"))
+    )
+    if first_landing:
+        newest = newest.withColumn(
+            "first_fetched_at", F.timestamp_micros(-F.col("newest.fetched_before"))
         )
-    else:
-        per_time_aggregates = [F.max("total_bytes").alias("total_bytes")]
-        newest_aggregates = [
-            F.max("point_time").alias("observed_at"),
-            F.max_by("total_bytes", "point_time").alias("newest_bytes"),
-        ]
-        if first_landing:
-            per_time_aggregates.append(F.min("fetched_at").alias("first_fetched_at"))
-            newest_aggregates.append(
-                F.max_by("first_fetched_at", "point_time").alias("first_fetched_at")
-            )
-        per_time = timed.groupBy(*by, *SERIES_KEY, "point_time").agg(*per_time_aggregates)
-        aggregated = ("point_time", "total_bytes", "first_fetched_at")
-        group_names = [c for c in per_time.columns if c not in aggregated]
-        newest = per_time.groupBy(*group_names).agg(*newest_aggregates)
+    newest = newest.drop("newest")
     group_columns = [
         c
         for c in newest.columns

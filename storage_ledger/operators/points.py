@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storage_ledger.functions import (
     MICROS_PER_DAY,
     MICROS_PER_SECOND,
+    is_blank_text,
     label_or_unknown,
     point_time,
 )
@@ -126,6 +127,9 @@ def window_bounds(as_of: datetime | str) -> tuple[int, int]:
     return hi - MICROS_PER_DAY, hi
 
 
+# Message of a run whose project parameter is missing.
+MISSING_PROJECT = "GCP_PROJECT_ID environment variable must be set"
+
 # Seconds by which a point's nanoseconds can move it, either way: an int
 # nanosecond field shifts a time by less than three seconds.
 NANOS_SLACK_SECONDS = 3
@@ -146,6 +150,13 @@ def may_have_points_between(lo: int, hi: int | None = None) -> Column:
     return F.exists("point_end_seconds", lambda s: (s >= F.lit(low)) & (s <= F.lit(high)))
 
 
+def require_project(project: str | None) -> str:
+    """The project id, or ``ValueError`` when it is null or blank."""
+    if is_blank_text(project):
+        raise ValueError(MISSING_PROJECT)
+    return project
+
+
 def in_window(points: DataFrame, as_of: datetime | str) -> DataFrame:
     """Points whose time lies in the collection window ending at ``as_of``."""
     lo, hi = window_bounds(as_of)
@@ -155,6 +166,7 @@ def in_window(points: DataFrame, as_of: datetime | str) -> DataFrame:
 
 def points_in_window(series: DataFrame, project: str, as_of: datetime | str) -> DataFrame:
     """One project's bucket-size points inside the window, as snapshot rows."""
+    require_project(project)
     nearby = series.where(may_have_points_between(*window_bounds(as_of)))
     return in_window(total_bytes_points(nearby, project, timed_only=True), as_of).select(
         F.col("point_time").alias("observed_at"),

@@ -87,12 +87,12 @@ def latest_snapshot_per_bucket(snapshots: DataFrame) -> DataFrame:
     """Each bucket's rows at that bucket's own greatest ``observed_at``.
 
     The per-bucket maximum is an aggregate (combined map-side), and rows are
-    kept by a semi join on (bucket, time), so a bucket with very many rows
+    kept by a semi join on (bucket, time), broadcast if it is small, so a bucket with very many rows
     is spread over tasks by time instead of landing in one window partition.
     """
     newest = snapshots.groupBy("bucket_name").agg(F.max("observed_at").alias("newest_at"))
     kept = snapshots.alias("s").join(
-        newest.alias("n"),
+        broadcast_if_small(newest).alias("n"),
         F.col("s.bucket_name").eqNullSafe(F.col("n.bucket_name"))
         & (F.col("s.observed_at") == F.col("n.newest_at")),
         "left_semi",

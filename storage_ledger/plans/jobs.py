@@ -34,13 +34,6 @@ from storage_ledger.streaming import daily_snapshots_stream as snapshot_stream
 from storage_ledger.streaming import read_daily_snapshots
 from storage_ledger.streaming.daily_snapshots import daily_snapshots as snapshot_backfill
 
-# The example collection run: one project's 24 hours ending at this instant.
-EXAMPLE_PROJECT = "brisk-badger-000001"
-EXAMPLE_AS_OF = "2025-03-15T10:00:00+00:00"
-# The example run with a quarantine: the largest project, some of whose
-# series carry blank labels.
-QUARANTINE_EXAMPLE_PROJECT = "keen-quarry-prod-990001"
-
 # Destination that the logged runs append the snapshot history to.
 HISTORY_DATASET = "storage_costs"
 HISTORY_TABLE = "bucket_snapshots"
@@ -71,7 +64,7 @@ def metric_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_points_in_window(
-    spark: SparkSession, folder: str, project: str = EXAMPLE_PROJECT, as_of: str = EXAMPLE_AS_OF
+    spark: SparkSession, folder: str, project: str, as_of: str
 ) -> DataFrame:
     """One project's bucket-size points in the 24 hours ending at ``as_of``."""
     return point_ops.points_in_window(_series(spark, folder), project, as_of)
@@ -178,7 +171,7 @@ def append_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collect_snapshots(
-    spark: SparkSession, folder: str, project: str = EXAMPLE_PROJECT, as_of: str = EXAMPLE_AS_OF
+    spark: SparkSession, folder: str, project: str, as_of: str
 ) -> DataFrame:
     """One collection run into a new snapshot table; the appended rows."""
     location = create_snapshot_table(spark, f"{new_work_folder(spark, 'collect')}/table")
@@ -189,8 +182,8 @@ def collect_snapshots(
 def collect_snapshots_quarantine(
     spark: SparkSession,
     folder: str,
-    project: str = QUARANTINE_EXAMPLE_PROJECT,
-    as_of: str = EXAMPLE_AS_OF,
+    project: str,
+    as_of: str,
 ) -> DataFrame:
     """One collection run that quarantines invalid rows; the appended rows."""
     work = new_work_folder(spark, "collect")
@@ -218,12 +211,10 @@ def _replay(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     work = new_work_folder(spark, "scheduled")
     collected = collection.scheduled_collection(
         spark,
-        folder,
+        table_path(folder, "collection_runs"),
         _series(spark, folder),
         f"{work}/tables",
         f"{work}/checkpoint",
-        runs_file_glob="collection_runs.parquet",
-        work_location=f"{work}/answering-points",
     )
     return collected, f"{work}/tables"
 
@@ -266,18 +257,13 @@ def daily_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_snapshots_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily snapshots computed by a stream over the landed series.
-
-    The state is spread over as many partitions as the cluster runs tasks.
-    """
+    """Daily snapshots computed by a stream over the landed series."""
     work = new_work_folder(spark, "daily-stream")
     query = snapshot_stream(
         spark,
-        folder,
+        table_path(folder, "metric_series"),
         f"{work}/sink",
         f"{work}/checkpoint",
-        series_file_glob="metric_series.parquet",
-        state_partitions=spark.sparkContext.defaultParallelism,
     )
     query.awaitTermination()
     return read_daily_snapshots(spark, f"{work}/sink")

@@ -9,6 +9,7 @@ from storage_ledger.sources.snapshot_table import (
 )
 from storage_ledger.sources.views import PRICES_VIEW, register_views
 from storage_ledger.sources.tables import (
+    make_folder,
     read_collection_runs,
     read_metric_series,
     read_pricing_export,
@@ -24,6 +25,7 @@ __all__ = [
     "append_snapshots",
     "create_snapshot_table",
     "export_snapshot_rows",
+    "make_folder",
     "read_collection_runs",
     "read_metric_series",
     "read_pricing_export",

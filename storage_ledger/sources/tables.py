@@ -47,22 +47,38 @@ def read_pricing_export(spark: SparkSession, path: str, file_format: str = "parq
     return read_table(spark, path, TABLE_SCHEMAS["pricing_export"], file_format)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, as Spark's own readers see them."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make an empty folder at ``path`` unless it exists, on any file system."""
+    located, files = _hadoop_path(spark, path)
+    files.mkdirs(located)
+    return path
+
+
 def read_stream(
     spark: SparkSession,
-    directory: str,
+    path: str,
     schema: T.StructType,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Files landing in ``directory`` as a stream, oldest file first.
+    """The files of the table at ``path`` as a stream, oldest file first.
 
-    ``file_glob`` restricts the stream to matching file names, so one table
-    can be streamed from a folder that holds several.
+    A table is a folder of files, possibly partitioned, in which more may land,
+    or a single file. One that doesn't exist is an error.
     """
+    located, files = _hadoop_path(spark, path)
+    if not files.exists(located):
+        raise FileNotFoundError(f"no table at {path}")
     reader = spark.readStream.schema(schema).format(_check_format(file_format))
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if files.getFileStatus(located).isFile():  # Streams read folders only.
+        reader = reader.option("pathGlobFilter", located.getName())
+        path = located.getParent().toString()
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(directory)
+    return reader.load(path)

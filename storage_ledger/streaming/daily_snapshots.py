@@ -90,18 +90,17 @@ def read_daily_snapshots(spark: SparkSession, sink_location: str) -> DataFrame:
 
 def daily_snapshots_stream(
     spark: SparkSession,
-    series_folder: str,
+    series_path: str,
     sink_location: str,
     checkpoint_location: str,
     anchor_seconds: int = DEFAULT_ANCHOR_SECONDS,
     lateness: str = DEFAULT_LATENESS,
-    series_file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     state_partitions: int | None = None,
     file_format: str = "parquet",
 ):
-    """Start the incremental daily snapshots over series landing in a folder.
+    """Start the incremental daily snapshots over the landed series at a path.
 
     Closed windows are appended to a Parquet sink partitioned by the UTC day
     of ``window_end``; the sink and ``checkpoint_location`` together make
@@ -115,7 +114,7 @@ def daily_snapshots_stream(
     """
     _check_anchor(anchor_seconds)
     series = read_stream(
-        spark, series_folder, METRIC_SERIES, series_file_glob, max_files_per_trigger, file_format
+        spark, series_path, METRIC_SERIES, max_files_per_trigger, file_format
     )
     points = _timed_points(series).withWatermark("window_time", lateness)
     rows = daily_snapshot_rows(points.where(_is_total_bytes_point()), anchor_seconds)

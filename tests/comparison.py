@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storage_ledger.plans import jobs
+
 TABLES = ["metric_series", "bucket_snapshots", "collection_runs", "pricing_export"]
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -85,3 +87,17 @@ def assert_same_rows(df: DataFrame, folder: str, sql: str) -> int:
             f"{len(got)} rows vs {len(want)} expected; extra {extra}; missing {missing}"
         )
     return len(got)
+
+
+#: Parameters of the jobs that collect one project's day, as their SQL has them.
+_DAY = "2025-03-15T10:00:00+00:00"
+JOB_PARAMETERS = {
+    "metric_points_in_window": {"project": "brisk-badger-000001", "as_of": _DAY},
+    "collect_snapshots": {"project": "brisk-badger-000001", "as_of": _DAY},
+    "collect_snapshots_quarantine": {"project": "keen-quarry-prod-990001", "as_of": _DAY},
+}
+
+
+def run_job(name, spark, folder):
+    """The result of a job over a folder of tables."""
+    return getattr(jobs, name)(spark, folder, **JOB_PARAMETERS.get(name, {}))

@@ -99,8 +99,11 @@ def test_blank_project_stops_before_reading(spark, scratch, project):
 def test_an_invalid_row_fails_the_run_and_writes_nothing(spark, scratch):
     table = create_snapshot_table(spark, f"{scratch}/table")
     bad = SERIES + [series_row("z", [(utc(2024, 1, 2, 12), 0, -1.0)])]
-    with pytest.raises(InvalidSnapshotsError, match="totalBytes cannot be negative"):
+    bad += [series_row(f"n{i}", [(utc(2024, 1, 2, 12), 0, -1.0)]) for i in range(25)]
+    with pytest.raises(InvalidSnapshotsError, match="totalBytes cannot be negative") as failed:
         collect_snapshots(spark, series_frame(spark, bad), "my-project", AS_OF, table)
+    rejected = spark.read.parquet(failed.value.rejected_location)
+    assert rejected.count() == failed.value.rejected_rows > 25
     assert read_snapshot_table(spark, table).count() == 0
     data_files = [
         name for _, _, names in os.walk(table) for name in names if name.endswith(".parquet")
@@ -134,3 +137,16 @@ def test_no_rows_is_a_success_that_writes_nothing(spark, scratch):
     result = collect_snapshots(spark, series_frame(spark, SERIES), "nobody", AS_OF, table)
     assert (result.rows_retrieved, result.rows_written) == (0, 0)
     assert read_snapshot_table(spark, table).count() == 0
+
+
+def test_daily_runs_append_to_one_named_table(spark, scratch):
+    name = "daily_runs.snapshots"
+    table = create_snapshot_table(spark, f"{scratch}/named/table", name)
+    series = series_frame(spark, SERIES)
+    written = [
+        collect_snapshots(spark, series, "my-project", AS_OF, table, table_name=name).rows_written
+        for _ in range(2)
+    ]
+    assert spark.table(name).count() == sum(written) > 0
+    again = create_snapshot_table(spark, table, "daily_runs.renamed")
+    assert spark.table("daily_runs.renamed").count() == read_snapshot_table(spark, again).count()

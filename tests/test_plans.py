@@ -7,6 +7,8 @@ import io
 
 import pytest
 
+from tests.comparison import run_job
+
 from storage_ledger.operators import pricing, reports
 from storage_ledger.plans import collection, jobs
 from storage_ledger.sources import (
@@ -43,7 +45,7 @@ def folder(data_dir):
 
 @pytest.mark.parametrize("job", PLAN_ONLY_JOBS)
 def test_no_python_function_runs_in_any_job(spark, folder, job):
-    text = plan_text(getattr(jobs, job)(spark, folder))
+    text = plan_text(run_job(job, spark, folder))
     for python_operator in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
         assert python_operator not in text
 

@@ -8,7 +8,7 @@ import pytest
 
 from storage_ledger.plans import jobs
 from storage_ledger.plans.reference_sql import reference_jobs, reference_sql
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_job
 
 # Folders checked: a small scale and the copy with nulls and repeated keys.
 FOLDERS = ["sf0.01", "odd"]
@@ -20,7 +20,7 @@ def test_job_matches_reference_sql(spark, data_dir, folder, job):
     path = f"{data_dir}/{folder}"
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables in TEST_DATA_DIR")
-    result = getattr(jobs, job)(spark, path)
+    result = run_job(job, spark, path)
     assert_same_rows(result, path, reference_sql(job))
 
 
@@ -32,7 +32,7 @@ def test_results_do_not_depend_on_the_session_zone_or_ansi_mode(spark, data_dir,
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
-        result = getattr(jobs, job)(spark, path)
+        result = run_job(job, spark, path)
         assert_same_rows(result, path, reference_sql(job))
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)

@@ -1,9 +1,10 @@
-"""Reports written as Spark SQL over the registered views."""
+"""SQL over the registered views."""
 
 from __future__ import annotations
 
 from storage_ledger.plans import jobs
 from storage_ledger.sources import register_views
+from tests.builders import utc
 from tests.comparison import spark_rows
 
 
@@ -11,30 +12,23 @@ def same(left, right):
     return sorted(spark_rows(left)[1], key=repr) == sorted(spark_rows(right)[1], key=repr)
 
 
-def test_report_sql_runs_on_the_views(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
-    assert "storage_prices" in register_views(spark, folder)
-    latest = spark.sql("""
-        SELECT bucket_name, storage_class, region,
-               total_bytes / POW(1024, 3) AS total_gb, observed_at
-        FROM bucket_snapshots
-        WHERE observed_at = (SELECT MAX(observed_at) FROM bucket_snapshots)
-        ORDER BY total_bytes DESC
-    """)
-    assert same(latest, jobs.latest_snapshot(spark, folder))
-    cost = spark.sql("""
-        SELECT DATE(s.observed_at) AS observation_date, s.gcp_project,
-               MAX(s.total_bytes / POW(1024, 3)) AS gibibytes,
-               MAX(s.total_bytes / POW(1024, 3) * p.usd_per_gibibyte_per_month)
-                   AS monthly_cost_usd,
-               s.region, s.storage_class
-        FROM bucket_snapshots AS s
-        LEFT JOIN storage_prices AS p
-          ON p.region = s.region AND p.storage_class = s.storage_class
-        GROUP BY DATE(s.observed_at), s.gcp_project, s.region, s.storage_class
-        ORDER BY observation_date ASC, monthly_cost_usd DESC
-    """)
-    assert same(cost, jobs.daily_cost(spark, folder))
+def test_sql_reads_the_snapshot_view(spark, data_dir, scratch):
+    rows = [
+        (utc(2024, 1, 1), "r", "p1", "a", "standard", 5.0),
+        (utc(2024, 1, 1), "r", "p1", "b", "standard", 7.0),
+        (utc(2024, 1, 2), "r", "p2", "c", "standard", 1.0),
+    ]
+    schema = (
+        "observed_at timestamp, region string, gcp_project string, bucket_name string,"
+        " storage_class string, total_bytes double"
+    )
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/bucket_snapshots.parquet")
+    for name in ("metric_series", "collection_runs", "pricing_export"):
+        table = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        table.limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert "storage_prices" in register_views(spark, scratch)
+    totals = spark.sql("SELECT gcp_project, SUM(total_bytes) FROM bucket_snapshots GROUP BY 1")
+    assert {tuple(row) for row in totals.collect()} == {("p1", 12.0), ("p2", 1.0)}
 
 
 def test_report_views_equal_the_jobs(spark, data_dir):
@@ -42,5 +36,3 @@ def test_report_views_equal_the_jobs(spark, data_dir):
     names = register_views(spark, folder, reports=True)
     assert "daily_cost" in names and "storage_growth" in names
     assert same(spark.table("daily_cost"), jobs.daily_cost(spark, folder))
-    top = spark.sql("SELECT gcp_project, max(gibibytes) AS g FROM daily_cost GROUP BY 1")
-    assert top.count() > 0
