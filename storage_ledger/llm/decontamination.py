@@ -28,6 +28,9 @@ WORDS_PER_HIT = 20
 #: Test-set text sent to the tasks at once; a larger set is searched in blocks.
 BLOCK_BYTES = 4 << 20
 
+#: Text of the documents in one segment of the index.
+SEGMENT_BYTES = 4 << 20
+
 SEGMENT_SCHEMA = (
     "doc_ids array<bigint>, n_words array<bigint>, places array<bigint>,"
     " terms binary, bounds binary, postings binary"
@@ -68,7 +71,7 @@ def build_index(
             names=["doc_ids", "n_words", "places", "terms", "bounds", "postings"],
         )
 
-    return map_text(documents.select("doc_id", "text"), segment, SEGMENT_SCHEMA)
+    return map_text(documents.select("doc_id", "text"), segment, SEGMENT_SCHEMA, chunk_bytes=SEGMENT_BYTES)
 
 
 def _in_sorted(values: np.ndarray, among: np.ndarray) -> np.ndarray:

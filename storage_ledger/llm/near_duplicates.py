@@ -132,8 +132,8 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFram
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, 32):
+                part = batch.slice(start, 32)
                 one, two = (
                     shingle_sets(part.column(i).cast(pa.binary()).to_pylist()) for i in (2, 3)
                 )

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from storage_ledger.session import new_work_folder
 
 #: Text that a task works on at once, in bytes; arrays of a word or position
-#: take some multiples of it.
-CHUNK_BYTES = 4 << 20
+#: take some tens of times as much.
+CHUNK_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
