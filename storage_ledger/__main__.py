@@ -37,12 +37,16 @@ def main(argv: list[str] | None = None) -> None:
     )
     parser.add_argument("--project", help="scope project, for the single-run jobs")
     parser.add_argument("--as-of", dest="as_of", help="window end (ISO time), single-run jobs")
+    parser.add_argument("--table-location", help="standing snapshot table to append to")
+    parser.add_argument("--table-name", help="catalog name of that table")
     args = parser.parse_args(argv)
+    if args.table_name and not args.table_location:
+        parser.error("--table-name needs --table-location")
     job = getattr(jobs, args.job)
     accepted = inspect.signature(job).parameters
     options = {
         name: getattr(args, name)
-        for name in ("project", "as_of")
+        for name in ("project", "as_of", "table_location", "table_name")
         if getattr(args, name) is not None
     }
     missing = [

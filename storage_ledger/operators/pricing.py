@@ -7,7 +7,7 @@ reaches the Parquet scan, and the lookup is aggregated before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Service and pricing unit of monthly storage SKUs.
@@ -83,26 +83,36 @@ def first_tier_price(tiers: Column) -> Column:
     ).otherwise(F.get(tiers, 0))
 
 
+def _priced_skus(exports: DataFrame) -> DataFrame:
+    return exports.where(is_storage_sku()).select(
+        "export_time",
+        "sku_description",
+        F.col("geo_regions").alias("regions"),
+        first_tier_price(F.col("tier_usd_amounts")).alias("usd_unit_price"),
+    )
+
+
 def storage_skus(pricing: DataFrame) -> DataFrame:
     """Monthly storage SKUs of the newest export with their first-tier price."""
+    return _priced_skus(latest_export(pricing)).drop("export_time")
+
+
+def _located_skus(exports: DataFrame) -> DataFrame:
     return (
-        latest_export(pricing)
-        .where(is_storage_sku())
+        _priced_skus(exports)
         .select(
+            "export_time",
             "sku_description",
-            F.col("geo_regions").alias("regions"),
-            first_tier_price(F.col("tier_usd_amounts")).alias("usd_unit_price"),
+            "usd_unit_price",
+            F.explode("regions").alias("raw_location"),
         )
+        .where(F.col("raw_location") != F.lit(GLOBAL_LOCATION))
     )
 
 
 def unnested_skus(pricing: DataFrame) -> DataFrame:
     """One row per storage SKU and listed location, without ``global``."""
-    return (
-        storage_skus(pricing)
-        .select("sku_description", "usd_unit_price", F.explode("regions").alias("raw_location"))
-        .where(F.col("raw_location") != F.lit(GLOBAL_LOCATION))
-    )
+    return _located_skus(latest_export(pricing)).drop("export_time")
 
 
 def region_key(description: Column, raw_location: Column) -> Column:
@@ -124,10 +134,10 @@ def class_key(description: Column) -> Column:
     return chain.otherwise(F.lit(OTHER_CLASS))
 
 
-def normalized_pricing(pricing: DataFrame) -> DataFrame:
-    """Unnested storage SKUs with their region and storage-class keys."""
+def _keyed_skus(exports: DataFrame) -> DataFrame:
     description = F.col("sku_description")
-    return unnested_skus(pricing).select(
+    return _located_skus(exports).select(
+        "export_time",
         "sku_description",
         "usd_unit_price",
         "raw_location",
@@ -136,15 +146,69 @@ def normalized_pricing(pricing: DataFrame) -> DataFrame:
     )
 
 
+def normalized_pricing(pricing: DataFrame) -> DataFrame:
+    """Unnested storage SKUs with their region and storage-class keys."""
+    return _keyed_skus(latest_export(pricing)).drop("export_time")
+
+
+def _highest_prices(exports: DataFrame, *by: str) -> DataFrame:
+    return (
+        _keyed_skus(exports)
+        .where(F.col("class_key") != F.lit(DUAL_REGION_CLASS))
+        .groupBy(
+            *by, F.col("region_key").alias("region"), F.col("class_key").alias("storage_class")
+        )
+        .agg(F.max("usd_unit_price").alias("usd_per_gibibyte_per_month"))
+    )
+
+
 def price_lookup(pricing: DataFrame) -> DataFrame:
     """Highest price per (region, storage class) key; dual-region rows dropped.
 
     Several SKUs can share a key (every class of a multi-region does); the
     highest price wins, so the estimate errs on the high side.
     """
+    return _highest_prices(latest_export(pricing))
+
+
+def price_history(pricing: DataFrame) -> DataFrame:
+    """The price of each (region, storage class) key with the period it held.
+
+    Every distinct export time is one price list, whatever services it covers.
+    A period is the longest run of consecutive lists with the key at one price;
+    a null price or region is a value like any other, and a list without the key
+    ends the run. ``valid_to`` is the time of the next list, null for a period
+    that includes the newest one: those rows are ``price_lookup``.
+
+    Only the export times, a row for each published list, are put in one order;
+    the prices are ordered per key.
+    """
+    in_order = Window.orderBy("export_time")
+    lists = (
+        pricing.select("export_time")
+        .distinct()
+        .select(
+            "export_time",
+            F.row_number().over(in_order).alias("list"),
+            F.lead("export_time").over(in_order).alias("next_time"),
+        )
+    )
+    by_key = Window.partitionBy("region", "storage_class").orderBy("list")
+    price = F.col("usd_per_gibibyte_per_month")
+    goes_on = (F.lag("list").over(by_key) == F.col("list") - 1) & F.lag(price).over(
+        by_key
+    ).eqNullSafe(price)
+    starts = F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1)
     return (
-        normalized_pricing(pricing)
-        .where(F.col("class_key") != F.lit(DUAL_REGION_CLASS))
-        .groupBy(F.col("region_key").alias("region"), F.col("class_key").alias("storage_class"))
-        .agg(F.max("usd_unit_price").alias("usd_per_gibibyte_per_month"))
+        _highest_prices(pricing, "export_time")
+        .join(lists, "export_time")
+        .withColumn("starts", starts)
+        .withColumn("period", F.sum("starts").over(by_key))
+        .groupBy("region", "storage_class", "period")
+        .agg(
+            F.max(price).alias("usd_per_gibibyte_per_month"),
+            F.min("export_time").alias("valid_from"),
+            F.max_by("next_time", "list").alias("valid_to"),
+        )
+        .drop("period")
     )

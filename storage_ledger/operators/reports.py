@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storage_ledger.functions import bytes_to_gib, utc_date, utc_text
 from storage_ledger.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from storage_ledger.operators.validation import is_invalid
 from storage_ledger.schemas import SNAPSHOT_COLUMNS
 
 
@@ -20,10 +21,14 @@ def priced_snapshots(
     the row count is unchanged; it is broadcast once its size is checked.
     """
     lookup = broadcast_if_small(prices, max_broadcast_rows)
+    return _with_cost(
+        snapshots.select(*SNAPSHOT_COLUMNS).join(lookup, ["region", "storage_class"], "left")
+    )
+
+
+def _with_cost(priced: DataFrame) -> DataFrame:
     gibibytes = bytes_to_gib(F.col("total_bytes"))
-    return snapshots.select(*SNAPSHOT_COLUMNS).join(
-        lookup, ["region", "storage_class"], "left"
-    ).select(
+    return priced.select(
         *SNAPSHOT_COLUMNS,
         "usd_per_gibibyte_per_month",
         gibibytes.alias("gibibytes"),
@@ -31,6 +36,26 @@ def priced_snapshots(
     )
 
 
+def snapshots_at_historical_prices(snapshots: DataFrame, history: DataFrame) -> DataFrame:
+    """``priced_snapshots`` with the price that held when each row was observed.
+
+    ``history`` is ``pricing.price_history``. Periods of a key don't overlap, so
+    a row matches one at most. It stays unpriced without a time, before the first
+    price list, and when the list of its time lacks its key.
+    """
+    periods = broadcast_if_small(history).alias("p")
+    rows = snapshots.select(*SNAPSHOT_COLUMNS).alias("s")
+    in_force = (
+        (F.col("s.region") == F.col("p.region"))
+        & (F.col("s.storage_class") == F.col("p.storage_class"))
+        & (F.col("s.observed_at") >= F.col("p.valid_from"))
+        & (F.col("p.valid_to").isNull() | (F.col("s.observed_at") < F.col("p.valid_to")))
+    )
+    return _with_cost(
+        rows.join(periods, in_force, "left").select("s.*", "p.usd_per_gibibyte_per_month")
+    )
+
+
 def daily_cost(priced: DataFrame, by_bucket: bool = False) -> DataFrame:
     """Largest single snapshot's size and monthly cost per day and key.
 
@@ -58,6 +83,48 @@ def daily_cost(priced: DataFrame, by_bucket: bool = False) -> DataFrame:
     )
 
 
+def cost_by_project_month(daily: DataFrame) -> DataFrame:
+    """Estimated monthly bill of each project from ``daily_cost`` per bucket.
+
+    A daily cost is a full month's rate, so buckets are added within a day and
+    the days averaged. A bucket without a snapshot on some day counts as zero
+    that day, and unpriced ones add size but no cost; ``unpriced_gibibytes`` says
+    how much. Rows without a date form a month of their own, of one day. Days are
+    added up first, so a large project is spread over many groups.
+    """
+    size, cost = F.col("gibibytes"), F.col("monthly_cost_usd")
+    days = daily.groupBy("gcp_project", "observation_date").agg(
+        F.sum(size).alias("size"),
+        F.sum(F.when(cost.isNull(), size)).alias("unpriced"),
+        F.sum(cost).alias("cost"),
+    )
+    month = F.trunc("observation_date", "month").alias("month")
+    seen = F.count(F.lit(1))
+    return days.groupBy("gcp_project", month).agg(
+        seen.alias("days_seen"),
+        (F.coalesce(F.sum("size"), F.lit(0.0)) / seen).alias("gibibytes"),
+        (F.coalesce(F.sum("unpriced"), F.lit(0.0)) / seen).alias("unpriced_gibibytes"),
+        (F.sum("cost") / seen).alias("monthly_cost_usd"),
+    )
+
+
+def daily_bucket_totals(daily: DataFrame, prices: DataFrame) -> DataFrame:
+    """Full size and monthly cost of each bucket in each daily window.
+
+    ``daily`` has one row per series, so a bucket's live, noncurrent, soft-deleted
+    and multipart data are added up. Rows that break a snapshot rule don't count.
+    The cost is a monthly rate; never sum it over days.
+    """
+    keys = ["window_end", "scope_project", "gcp_project", "bucket_name", "region", "storage_class"]
+    totals = daily.where(~is_invalid()).groupBy(*keys).agg(
+        bytes_to_gib(F.sum("total_bytes")).alias("gibibytes")
+    )
+    cost = F.col("gibibytes") * F.col("usd_per_gibibyte_per_month")
+    return totals.join(
+        broadcast_if_small(prices), ["region", "storage_class"], "left"
+    ).select(*keys, "gibibytes", cost.alias("monthly_cost_usd"))
+
+
 def _latest_columns(rows: DataFrame) -> DataFrame:
     return rows.orderBy(F.desc_nulls_last("total_bytes")).select(
         "bucket_name",

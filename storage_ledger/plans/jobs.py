@@ -12,6 +12,9 @@ log) and ``pricing_export`` (the versioned price list).
 
 from __future__ import annotations
 
+from datetime import date
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storage_ledger.operators import diagnostics, pricing, reports
@@ -114,6 +117,11 @@ def price_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.price_lookup(_pricing(spark, folder))
 
 
+def storage_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key's prices over all exports, with the period in which each held."""
+    return pricing.price_history(_pricing(spark, folder))
+
+
 # Reports over the snapshot history.
 
 
@@ -140,6 +148,18 @@ def daily_cost_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
     return _daily_cost_over(_snapshots(spark, folder), prices, by_bucket=True)
 
 
+def daily_cost_at_historical_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily cost per bucket at the prices in force when each size was observed."""
+    history = pricing.price_history(_pricing(spark, folder))
+    priced = reports.snapshots_at_historical_prices(_snapshots(spark, folder), history)
+    return reports.daily_cost(priced, by_bucket=True)
+
+
+def storage_cost_by_project_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated monthly bill per project, with the size that it leaves unpriced."""
+    return reports.cost_by_project_month(daily_cost_by_bucket(spark, folder))
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Rows at the history's latest observation time, largest first."""
     return reports.latest_snapshot(_snapshots(spark, folder))
@@ -171,12 +191,23 @@ def append_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collect_snapshots(
-    spark: SparkSession, folder: str, project: str, as_of: str
+    spark: SparkSession,
+    folder: str,
+    project: str,
+    as_of: str,
+    table_location: str | None = None,
+    table_name: str | None = None,
 ) -> DataFrame:
-    """One collection run into a new snapshot table; the appended rows."""
-    location = create_snapshot_table(spark, f"{new_work_folder(spark, 'collect')}/table")
-    collection.collect_snapshots(spark, _series(spark, folder), project, as_of, location)
-    return read_snapshot_table(spark, location).select(*SNAPSHOT_COLUMNS)
+    """One collection run; the appended rows.
+
+    They go to the standing table at ``table_location``, made if it isn't there and
+    registered as ``table_name`` if that is given, or else to a new table.
+    """
+    location = table_location or f"{new_work_folder(spark, 'collect')}/table"
+    create_snapshot_table(spark, location, table_name)
+    return collection.collect_snapshots(
+        spark, _series(spark, folder), project, as_of, location, table_name=table_name
+    ).written
 
 
 def collect_snapshots_quarantine(
@@ -232,6 +263,36 @@ def _history_after_runs(spark: SparkSession, folder: str) -> DataFrame:
     return _snapshots(spark, folder).unionByName(appended)
 
 
+def daily_collection_job(
+    spark: SparkSession, folder: str, day: date | None = None
+) -> DataFrame:
+    """A day's logged runs appended to a named table that holds the history.
+
+    Returns the whole table, read by its name. ``day`` is the last day in the run
+    log unless given.
+    """
+    work = new_work_folder(spark, "standing")
+    name = f"{HISTORY_DATASET}_{uuid4().hex}.{HISTORY_TABLE}"
+    location = create_snapshot_table(spark, f"{work}/table", name)
+    sources.append_snapshots(_snapshots(spark, folder), location, table_name=name)
+    collection.collect_day(
+        _runs(spark, folder),
+        _series(spark, folder),
+        location,
+        (HISTORY_DATASET, HISTORY_TABLE),
+        day,
+        name,
+    )
+    return spark.table(name)
+
+
+def backfill_missing_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that fill the gaps left in the history after all logged runs."""
+    location = create_snapshot_table(spark, f"{new_work_folder(spark, 'gaps')}/table")
+    sources.append_snapshots(_history_after_runs(spark, folder), location)
+    return collection.backfill_missing(spark, _series(spark, folder), location)
+
+
 def daily_cost_after_collection(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cost over the history refreshed by the logged runs."""
     prices = pricing.price_lookup(_pricing(spark, folder))
@@ -256,6 +317,12 @@ def daily_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_backfill(_series(spark, folder))
 
 
+def daily_bucket_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Full size and monthly cost of each bucket in every daily window."""
+    prices = pricing.price_lookup(_pricing(spark, folder))
+    return reports.daily_bucket_totals(daily_snapshots(spark, folder), prices)
+
+
 def daily_snapshots_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily snapshots computed by a stream over the landed series."""
     work = new_work_folder(spark, "daily-stream")
