@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from storage_ledger.llm.decontamination import contamination
 from storage_ledger.llm.near_duplicates import near_duplicate_groups
 from storage_ledger.llm.packing import pack_documents
-from storage_ledger.llm.quality import THRESHOLD, held_out, train, with_scores
+from storage_ledger.llm.quality import THRESHOLD, held_out, text_scorer, train
 from storage_ledger.llm.queries import tokenizer_file
 from storage_ledger.llm.repeats import repeated_spans, row_key
 from storage_ledger.llm.tables import read_table, stored
@@ -28,8 +28,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score reaches the threshold."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
-    scored = with_scores(docs, train(read_table(spark, sf_dir, "documents"), labels))
-    return scored.where(F.col("score") >= THRESHOLD).select(*docs.columns)
+    score = text_scorer(spark, train(read_table(spark, sf_dir, "documents"), labels))
+    return docs.where(score("text") >= THRESHOLD)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,11 +41,15 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """All documents, without passages that one with a smaller id holds too."""
     cut = repeated_spans(docs).where("n_removed > 0")
     changed = cut.select("key", F.col("text").alias("rest")).distinct()
-    text = F.coalesce("rest", "text")
-    columns = {"text": text, "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.char_length("rest"))}
-    joined = docs.withColumn("key", row_key()).join(changed, "key", "left")
-    return joined.select(
-        *[columns[name].cast(kind).alias(name) if name in columns else name for name, kind in docs.dtypes]
+    # The document stays in one column, so that its own can have any names.
+    whole = docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
+    doc, rest = F.col("doc"), F.col("rest")
+    columns = {
+        "text": F.coalesce(rest, doc["text"]),
+        "n_chars": F.when(rest.isNull(), doc["n_chars"]).otherwise(F.char_length(rest)),
+    }
+    return whole.join(changed, "key", "left").select(
+        *[columns.get(name, doc[name]).cast(kind).alias(name) for name, kind in docs.dtypes]
     )
 
 

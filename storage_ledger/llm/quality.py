@@ -12,12 +12,12 @@ process; every document is then scored in its own task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storage_ledger.llm.tables import map_text, text_chunks
@@ -205,9 +205,9 @@ def train(documents: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS)
     return fit(slots, structure.reshape(-1, STRUCTURE), table["quality"].to_numpy())
 
 
-def with_scores(documents: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """``documents`` with a column score; null and empty texts are scored too."""
-    shared = documents.sparkSession.sparkContext.broadcast(
+def text_scorer(spark: SparkSession, model: FactorisationMachine) -> Callable[..., Column]:
+    """A function from a text column to its scores; null and empty texts have one too."""
+    shared = spark.sparkContext.broadcast(
         (model.weights, model.vectors, model.centre, model.spread)
     )
 
@@ -218,7 +218,7 @@ def with_scores(documents: DataFrame, model: FactorisationMachine) -> DataFrame:
         found = [machine.scores(values) for _, values in text_chunks([batch], "text")]
         return pa.array(np.concatenate([np.zeros(0), *found]))
 
-    return documents.withColumn("score", score("text"))
+    return score
 
 
 def held_out(doc_id: Column) -> Column:
@@ -236,7 +236,8 @@ def document_quality(
     language, the source and the id are no features. Other columns are ignored.
     """
     model = train(documents, labels.where(~held_out(F.col("doc_id"))))
-    return with_scores(documents.select("doc_id", "text"), model).select(
+    score = text_scorer(documents.sparkSession, model)
+    return documents.select("doc_id", score("text").alias("score")).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
     )
