@@ -7,10 +7,10 @@ confirmed on the full sets. Confirmed links are contracted to connected
 components with alternating large-star and small-star steps.
 
 Documents with equal sets are one class throughout, so copies cost nothing.
-Within a bucket no pairs are listed: members are compared with one pivot, the
-components are contracted, and only buckets that still hold several components
-go on with other pivots, until ``QUIET_ROUNDS`` rounds find no link. Linked
-documents share many buckets, most of them small, so this leaves them ample chance.
+All members of a bucket are compared unless a component joins them already. First
+each meets one pivot, which settles most buckets. Where the others still belong to
+several components, their texts meet in blocks: a matrix product counts the
+shingles that each two share, so no pairs are listed there.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storage_ledger.llm.tables import map_text, stored
+from storage_ledger.llm.tables import map_text, stored, text_chunks
 from storage_ledger.llm.words import BETWEEN_SPACES, mixed, powers, words_of
 from storage_ledger.operators.joins import broadcast_if_small
 
@@ -34,9 +34,9 @@ BANDS, BAND_ROWS = 28, 4
 #: The signature of a pair may fall this far below the least similarity: over
 #: three standard deviations of its estimate.
 SIGNATURE_SLACK = 0.15
-#: Pivots of a bucket in each round after the first, and rounds without a new link
-#: after which no more are tried.
-LATER_PIVOTS, QUIET_ROUNDS = 6, 2
+#: Shingles of a bucket's members that meet in one block, and columns of the matrix
+#: that are multiplied at once.
+BLOCK_SHINGLES, BLOCK_COLUMNS = 1 << 17, 1 << 12
 
 SIGNATURE_SCHEMA = (
     "doc_id bigint, n_shingles bigint, set_key binary, signature binary, bands array<bigint>"
@@ -191,35 +191,67 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = after
 
 
-def _candidates(members: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Pairs (a, b) of a bucket's pivots and the members that they could be linked with.
-
-    ``members`` has band, node, n_shingles and component. Each turn draws other
-    pivots. A member needs no comparison if it is in the pivot's component or its
-    set is too small or large for the similarity.
+def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first one that it reaches over links of the least similarity."""
+    count = len(sets)
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(count), sizes)
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = holders > 1  # A shingle of one set alone is never shared.
+    column, owner = (np.cumsum(several) - 1)[column][several[column]], owner[several[column]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    shared = np.zeros((count, count), dtype=np.float32)
+    for first in range(0, int(several.sum()), BLOCK_COLUMNS):
+        low, high = np.searchsorted(column, [first, first + BLOCK_COLUMNS])
+        held = np.zeros((count, BLOCK_COLUMNS), dtype=np.float32)
+        held[owner[low:high], column[low:high] - first] = 1
+        shared += held @ held.T
+    roots = np.full(count, -1)
+    for root in range(count):
+        reached = np.array([root]) if roots[root] < 0 else np.zeros(0, dtype=np.int64)
+        while len(reached):
+            roots[reached] = root
+            both = shared[reached].astype(np.int64)
+            union = sizes[reached, None] + sizes - both
+            near = ((both > 0) & (100 * both >= percent * union)).any(axis=0)
+            reached = np.flatnonzero(near & (roots < 0))
+    return roots
+
+
+def _links_in_blocks(members: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar members of each bucket.
+
+    ``members`` has band, node, n_shingles and component. Buckets of one component
+    are left out. A large bucket is dealt into parts, and each two parts meet in a
+    block, so that every two members do.
     """
-    drawn = [
-        F.min(F.struct(F.xxhash64("node", F.lit(turn), F.lit(i)), "node", "n_shingles", "component"))
-        for i in range(LATER_PIVOTS if turn else 1)
-    ]
-    pivots = members.groupBy("band").agg(F.array(*drawn).alias("drawn"))
-    pivots = pivots.select("band", F.explode("drawn").alias("pivot"))
-    smaller = F.least("n_shingles", "pivot.n_shingles")
-    larger = F.greatest("n_shingles", "pivot.n_shingles")
-    other = F.col("component") != F.col("pivot.component")
-    return (
-        members.join(pivots, "band").where(other & (100 * smaller >= percent * larger))
-        .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
+    spread = members.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.expr(f"1 + sum(n_shingles) div {BLOCK_SHINGLES}").alias("parts"),
+    )
+    part, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.col("other")
+    blocks = (
+        members.join(spread.where("low < high").select("band", "parts"), "band")
+        .select("band", "node", "parts", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+        .where((F.col("parts") == 1) | (F.col("part") != other))
+        .select("band", "node", F.least("part", other).alias("one"), F.greatest("part", other).alias("two"))
         .distinct()
     )
 
+    def link(table: pa.Table) -> pa.Table:
+        sets = []
+        for _, texts in text_chunks(table.to_batches(), "text"):
+            sets += shingle_sets(texts)
+        nodes = table["node"].to_numpy()
+        roots = nodes[linked_sets(sets, percent)]
+        return pa.table({"a": nodes, "b": roots}).filter(pa.array(nodes != roots))
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one component."""
-    spread = members.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
+    texts = documents.select(F.col("doc_id").alias("node"), "text")
+    return (
+        texts.join(blocks, "node").select("band", "one", "two", "node", "text")
+        .groupBy("band", "one", "two").applyInArrow(link, "a bigint, b bigint")
     )
-    return members.join(spread.where("low < high").select("band"), "band", "left_semi")
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -235,37 +267,30 @@ def near_duplicate_groups(documents: DataFrame, percent: int = SIMILARITY_PERCEN
     filled = signed.where("n_shingles > 0")
     classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("node"))
     nodes = filled.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    members = nodes.select(
-        F.explode("bands").alias("band"), F.col("doc_id").alias("node"), "n_shingles",
-        F.col("doc_id").alias("component"),
+    members = nodes.select(F.explode("bands").alias("band"), F.col("doc_id").alias("node"), "n_shingles")
+    pivots = members.groupBy("band").agg(
+        F.min(F.struct(F.xxhash64("node"), "node", "n_shingles")).alias("pivot"), F.count("*").alias("members")
     )
-    members = stored(_unsettled(members), "buckets")
+    same = (F.col("node") == F.col("pivot.node")) & (F.col("n_shingles") == F.col("pivot.n_shingles"))
+    members = stored(members.join(pivots.where("members > 1").drop("members"), "band").where(~same), "buckets")
+    smaller = F.least("n_shingles", "pivot.n_shingles")
+    larger = F.greatest("n_shingles", "pivot.n_shingles")
     sketches = nodes.select("doc_id", "signature")
-    components = nodes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
-    met: list[DataFrame] = []  # pairs already compared in full
-    turn = quiet = 0
-    while quiet < QUIET_ROUNDS and not members.isEmpty():
-        pairs = _candidates(members, percent, turn)
-        for earlier in met:
-            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
-        pairs = (
-            pairs
-            .join(sketches.toDF("a", "signature_a"), "a")
-            .join(sketches.toDF("b", "signature_b"), "b")
-        )
-        near = stored(_similar_signatures(pairs, percent / 100 - SIGNATURE_SLACK), "pairs")
-        found = stored(_confirmed(near, documents, percent), "links")
-        met.append(near)
-        turn += 1
-        if found.isEmpty():
-            quiet += 1
-            continue
-        quiet = 0
-        components = connected_components(components.toDF("a", "b").unionByName(found))
-        members = members.drop("component").join(components, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-        members = stored(_unsettled(members), "buckets")
+    pairs = (
+        members.where(100 * smaller >= percent * larger)
+        .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
+        .distinct()
+        .join(sketches.toDF("a", "signature_a"), "a")
+        .join(sketches.toDF("b", "signature_b"), "b")
+    )
+    near = stored(_similar_signatures(pairs, percent / 100 - SIGNATURE_SLACK), "pairs")
+    found = stored(_confirmed(near, documents, percent), "links")
+    components = connected_components(found)
+    rest = members.drop("pivot").join(components, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    found = stored(_links_in_blocks(rest, documents, percent), "links")
+    components = connected_components(components.toDF("a", "b").unionByName(found))
     groups = classes.join(components, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component")
     )

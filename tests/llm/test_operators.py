@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+from storage_ledger.llm import near_duplicates
 from storage_ledger.llm.decontamination import build_index, contamination, item_phrases, proximity_matches
 from storage_ledger.llm.html_text import main_text
 from storage_ledger.llm.near_duplicates import connected_components, near_duplicate_groups
@@ -62,6 +63,17 @@ def test_near_duplicates_are_grouped_and_others_left(spark):
     assert near_duplicate_groups(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_near_duplicates_are_found_among_texts_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1 << 14)  # Several blocks for a bucket.
+    # Any two have a similarity of 0.715; ten pairs share six more words and have 0.754.
+    template = words(200, 6)
+    texts = [f"{template} {words(6, 100 + i)} {words(33, 500 + i)}" for i in range(300)]
+    edited = range(0, 300, 30)
+    texts += [f"{template} {words(6, 100 + i)} {words(33, 900 + i)}" for i in edited]
+    found = near_duplicate_groups(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate([*range(300), *edited]))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
     assert {r.component for r in connected_components(links).where("node > 0").collect()} == {0}
