@@ -31,9 +31,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 #: 28 bands of 4 minima miss a pair at the least similarity once in 40,000.
 BANDS, BAND_ROWS = 28, 4
-#: The signature of a pair may fall this far below the least similarity: over
-#: three standard deviations of its estimate.
-SIGNATURE_SLACK = 0.15
+#: The signature of a pair may fall this far below the least similarity: nearly five
+#: standard deviations of its estimate, so that this loses fewer pairs than the bands.
+SIGNATURE_SLACK = 0.2
 #: Shingles of a bucket's members that meet in one block, and columns of the matrix
 #: that are multiplied at once.
 BLOCK_SHINGLES, BLOCK_COLUMNS = 1 << 17, 1 << 12

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 
@@ -74,6 +75,13 @@ def test_near_duplicates_are_found_among_texts_of_one_template(spark, monkeypatc
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate([*range(300), *edited]))
 
 
+def test_signatures_lose_fewer_pairs_than_the_bands():
+    minima, share = near_duplicates.BANDS * near_duplicates.BAND_ROWS, near_duplicates.SIMILARITY_PERCENT / 100
+    least = math.ceil((share - near_duplicates.SIGNATURE_SLACK) * minima)
+    lost = sum(math.comb(minima, k) * share**k * (1 - share) ** (minima - k) for k in range(least))
+    assert lost < (1 - share**near_duplicates.BAND_ROWS) ** near_duplicates.BANDS
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
     assert {r.component for r in connected_components(links).where("node > 0").collect()} == {0}
