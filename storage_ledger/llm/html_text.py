@@ -4,15 +4,16 @@ The standard library's parser streams a page's events. They become lines, one fo
 each block of text, with the number of tags around it. Content has much text for
 each tag; the ratios are smoothed with a Gaussian along the page and split into
 two clusters. A region, an article or else the innermost container, is content
-if its lines lie in the upper cluster. What a page marks as navigation, advert,
-comment and the like is never part of one.
+unless its ratio is clearly below the upper cluster. Articles or sections side by side
+are one region. What a page marks as navigation, advert, comment and the like is never
+part of one.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import numpy as np
@@ -42,6 +43,9 @@ _MARKS = re.compile(
     r"|masthead|toolbar|pagination|pager|login|signup|search|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: A region below the upper cluster is content too if its own ratio, without its
+#: neighbours', is at least this part of the cluster's.
+_LEAST_RATIO = 1 / 3
 _SPACE = re.compile(r"\s+")
 _SMOOTHING = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 
@@ -55,20 +59,31 @@ class Line:
     region: int
 
 
+@dataclass
+class _Element:
+    """An open element; ``groups`` has the region of its articles and that of its sections."""
+
+    tag: str = ""
+    aside: bool = False
+    region: int = 0
+    in_article: bool = False
+    groups: dict[str, int] = field(default_factory=dict)
+
+
 class _Lines(HTMLParser):
     """Collects a page's lines from parser events."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, is aside, region
+        self.open = [_Element()]
         self.parts: list[str] = []
         self.tags = self.regions = 0
 
     def _end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.lines.append(Line(text, max(1, self.tags), self.open[-1][2] if self.open else 0))
+            self.lines.append(Line(text, max(1, self.tags), self.open[-1].region))
             self.tags = 0
         self.parts = []
 
@@ -78,20 +93,22 @@ class _Lines(HTMLParser):
             self._end_line()
         if tag in _VOID:
             return
-        _, aside, region = self.open[-1] if self.open else ("", False, 0)
-        in_article = any(x[0] in ("article", "main") for x in self.open)
-        if tag in _REGIONS and not in_article:
-            self.regions += 1
-            region = self.regions
-        marked = any(
+        outer = self.open[-1]
+        aside, region = outer.aside, outer.region
+        article = tag in ("article", "main")
+        if tag in _REGIONS and not outer.in_article:
+            region = outer.groups.get(tag, self.regions + 1)
+            self.regions = max(self.regions, region)
+            if tag in ("article", "section"):
+                outer.groups[tag] = region
+        marked = tag not in ("html", "body", "article", "main") and any(
             name in ("class", "id", "role") and value and _MARKS.search(value)
             for name, value in attrs
         )
-        marked = marked and tag not in ("html", "body", "article", "main")
         hidden = any(name == "hidden" for name, _ in attrs)
-        inner_header = tag == "header" and in_article
+        inner_header = tag == "header" and outer.in_article
         aside = aside or marked or hidden or (tag in _ASIDE and not inner_header)
-        self.open.append((tag, aside, region))
+        self.open.append(_Element(tag, aside, region, outer.in_article or article))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -100,13 +117,13 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag not in _INLINE:
             self._end_line()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag == tag:
                 del self.open[depth:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
+        if not self.open[-1].aside:
             self.parts.append(data)
 
     def close(self) -> None:
@@ -123,19 +140,20 @@ def page_lines(html: str) -> list[Line]:
 
 
 def content_regions(lines: list[Line]) -> set[int]:
-    """The regions whose lines lie in the upper cluster of smoothed ratios."""
+    """The regions in the upper cluster of smoothed ratios, or not clearly below it."""
     ratios = np.array([len(line.text) / line.tags for line in lines])
     padded = np.pad(ratios, 2, mode="edge")
     smooth = np.convolve(padded, _SMOOTHING / _SMOOTHING.sum(), mode="valid")
     sizes = np.array([len(line.text) for line in lines], dtype=float)
     numbers, region = np.unique([line.region for line in lines], return_inverse=True)
     mean = np.bincount(region, smooth * sizes) / np.bincount(region, sizes)
+    own = np.bincount(region, ratios * sizes) / np.bincount(region, sizes)
     low, high = mean.min(), mean.max()
     while low < high:
         near_high = np.abs(mean - high) <= np.abs(mean - low)
         centres = mean[~near_high].mean(), mean[near_high].mean()
         if centres == (low, high):
-            return set(numbers[near_high].tolist())
+            return set(numbers[near_high | (own >= _LEAST_RATIO * high)].tolist())
         low, high = centres
     return set(numbers.tolist())
 

@@ -136,6 +136,13 @@ def test_main_text_leaves_out_boilerplate():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_keeps_all_content_regions():
+    one, two = words(30, 10), words(24, 11)
+    for tag in ("div", "section", "article"):
+        page = f"<body><div><a>Home</a><a>News</a></div><{tag}><p>{one}</p></{tag}><{tag}><p>{two}</p></{tag}></body>"
+        assert main_text(page) == f"{one} {two}"
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     chosen = np.random.default_rng(8)
     vectors = [(i, row.tolist()) for i, row in enumerate(chosen.normal(0, 0.1, (300, 6)))]
