@@ -36,13 +36,15 @@ _INLINE = frozenset(
 )
 _REGIONS = frozenset("article main section div td body".split())
 #: Words in a class, id or role that mark a part as something else than content.
-_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup"
+_MARKS = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup"
     r"|modal|newsletter|subscribe|comments?|disqus|replies|respond|sidebar|side|widget|related"
     r"|recommended|share|sharing|social|nav|navbar|navigation|menu|breadcrumbs?|footer|header"
-    r"|masthead|toolbar|pagination|pager|login|signup|search|complementary|contentinfo)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"|masthead|toolbar|pagination|pager|login|signup|search|complementary|contentinfo)"
 )
+#: A name with such a word; "has-sidebar" and the like tell of a layout.
+_MARKED = re.compile(rf"(?!(?:has|no|with|without)[_-])(?:.*[_-])?{_MARKS}(?:$|[_-])", re.IGNORECASE)
+_MARK = re.compile(_MARKS, re.IGNORECASE)
 #: A region below the upper cluster is content too if its own ratio, without its
 #: neighbours', is at least this part of the cluster's.
 _LEAST_RATIO = 1 / 3
@@ -59,12 +61,19 @@ class Line:
     region: int
 
 
+def _is_marked(attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Whether names mark an element; in an article ids name its chapters, so only whole classes and roles do."""
+    found, kinds = (_MARK.fullmatch, ("class", "role")) if in_article else (_MARKED.match, ("class", "id", "role"))
+    return any(found(name) for kind, value in attrs if value and kind in kinds for name in value.split())
+
+
 @dataclass
 class _Element:
     """An open element; ``groups`` has the region of its articles and that of its sections."""
 
     tag: str = ""
     aside: bool = False
+    marked: bool = False
     region: int = 0
     in_article: bool = False
     groups: dict[str, int] = field(default_factory=dict)
@@ -77,6 +86,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.open = [_Element()]
+        self.articles: dict[int, bool] = {}  # region, lies in a marked element
         self.parts: list[str] = []
         self.tags = self.regions = 0
 
@@ -94,21 +104,21 @@ class _Lines(HTMLParser):
         if tag in _VOID:
             return
         outer = self.open[-1]
-        aside, region = outer.aside, outer.region
+        aside, marked, region = outer.aside, outer.marked, outer.region
         article = tag in ("article", "main")
         if tag in _REGIONS and not outer.in_article:
             region = outer.groups.get(tag, self.regions + 1)
             self.regions = max(self.regions, region)
             if tag in ("article", "section"):
                 outer.groups[tag] = region
-        marked = tag not in ("html", "body", "article", "main") and any(
-            name in ("class", "id", "role") and value and _MARKS.search(value)
-            for name, value in attrs
-        )
+            if article:
+                self.articles[region], marked = marked, False
+        if tag not in ("html", "body", "article", "main"):
+            marked = marked or _is_marked(attrs, outer.in_article)
         hidden = any(name == "hidden" for name, _ in attrs)
         inner_header = tag == "header" and outer.in_article
-        aside = aside or marked or hidden or (tag in _ASIDE and not inner_header)
-        self.open.append(_Element(tag, aside, region, outer.in_article or article))
+        aside = aside or hidden or (tag in _ASIDE and not inner_header)
+        self.open.append(_Element(tag, aside, marked, region, outer.in_article or article))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -123,7 +133,7 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].aside:
+        if not (self.open[-1].aside or self.open[-1].marked):
             self.parts.append(data)
 
     def close(self) -> None:
@@ -132,10 +142,19 @@ class _Lines(HTMLParser):
 
 
 def page_lines(html: str) -> list[Line]:
-    """The lines of a page outside the parts marked as no content."""
+    """The lines of a page outside the parts marked as no content.
+
+    An article in a marked element stays if it is the page's main part: no other
+    article has text, and there is less text outside.
+    """
     parser = _Lines()
     parser.feed(html)
     parser.close()
+    inside = [line for line in parser.lines if parser.articles.get(line.region)]
+    outside = [line for line in parser.lines if not parser.articles.get(line.region)]
+    other = any(line.region in parser.articles for line in outside)
+    if other or sum(len(line.text) for line in inside) <= sum(len(line.text) for line in outside):
+        return outside
     return parser.lines
 
 

@@ -143,6 +143,15 @@ def test_main_text_keeps_all_content_regions():
         assert main_text(page) == f"{one} {two}"
 
 
+def test_main_text_keeps_articles_in_marked_layouts():
+    text, rest = words(60, 12), words(20, 13)
+    article = f"<article><p>{text}</p><section id='related-work'><p>{rest}</p></section></article>"
+    for name in ("layout has-sidebar", "no-sidebar", "sidebar-layout"):
+        assert main_text(f"<div class='{name}'>{article}</div>") == f"{text} {rest}"
+    others = f"<div class='related'><article><p>{words(90, 14)}</p></article></div>"
+    assert main_text(article + others) == f"{text} {rest}"
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     chosen = np.random.default_rng(8)
     vectors = [(i, row.tolist()) for i, row in enumerate(chosen.normal(0, 0.1, (300, 6)))]
