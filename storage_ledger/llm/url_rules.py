@@ -2,8 +2,8 @@
 
 Each rule becomes a regular expression and is filed under the one of its literal
 tokens that the fewest URLs hold. A URL's tokens fetch the rules to try, so the
-work follows the rules that could match, not the length of the list. All of it
-is DataFrame expressions and joins.
+work follows the rules that could match, not the length of the list. A rule without
+a token is tried on every URL. All of it is DataFrame expressions and joins.
 """
 
 from __future__ import annotations
@@ -70,19 +70,17 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow") -
             F.struct(
                 F.lit(rule.text).alias("rule"), F.lit(rule.verdict).alias("verdict"),
                 F.lit(rule.pattern).alias("pattern"),
-                F.array(*map(F.lit, rule.tokens)).alias("tokens"),
+                F.array(*map(F.lit, rule.tokens or [""])).alias("tokens"),
             )
             for rule in rules
         ]
     )
     table = pages.sparkSession.range(1).select(F.inline(listed))
     filed = table.select("rule", "verdict", "pattern", F.explode("tokens").alias("token"))
-    keys = parts.select(
-        "host", "path",
-        F.explode(
-            F.array_distinct(F.regexp_extract_all(F.concat("host", "path"), F.lit(f"({_TOKEN})")))
-        ).alias("token"),
-    )
+    tokens = F.array_distinct(F.regexp_extract_all(F.concat("host", "path"), F.lit(f"({_TOKEN})")))
+    if not all(rule.tokens for rule in rules):
+        tokens = F.array_append(tokens, "")
+    keys = parts.select("host", "path", F.explode(tokens).alias("token"))
     counts = (
         keys.join(filed.select("token").distinct(), "token", "left_semi")
         .groupBy("token").agg(F.count("*").alias("urls"))

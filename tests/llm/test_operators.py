@@ -206,3 +206,10 @@ def test_url_rules(spark):
     assert got[3] == ("b.org", "org/", "allow")
     assert got[0] == got[1] == ("", None, "block") and got[5] == ("org", None, "block")
     assert judge_urls(pages, []).where("rule is not null").count() == 0
+
+
+def test_url_rules_without_ascii_tokens(spark):
+    pages = spark.createDataFrame([(0, "http://пример.рф/x"), (1, "http://b.org/"), (2, None)], "page_id long, url string")
+    rules = [UrlRule("рф", "block"), UrlRule("b.org", "block")]
+    got = {r.page_id: r.rule for r in judge_urls(pages, rules).collect()}
+    assert got == {0: "рф", 1: "b.org", 2: None}
