@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storage_ledger.llm.decontamination import contamination
 from storage_ledger.llm.html_text import extract_pages
+from storage_ledger.llm.language_model import score_documents
 from storage_ledger.llm.near_duplicates import near_duplicate_groups
 from storage_ledger.llm.packing import pack_documents
 from storage_ledger.llm.quality import document_quality
@@ -23,6 +24,7 @@ from storage_ledger.llm.tables import read_table
 from storage_ledger.llm.url_rules import UrlRule, judge_urls
 from storage_ledger.llm.vector_search import nearest_vectors, whole_numbers
 from storage_ledger.llm.warc import archive_round_trip
+from storage_ledger.session import new_work_folder
 
 URL_RULES = [
     UrlRule("org/", "allow"),
@@ -101,3 +103,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the crawl rules allow or block each page."""
     return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's text is, by a model learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    documents = read_table(spark, folder, "documents")
+    scores = score_documents(documents, new_work_folder(spark, "language_model"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from storage_ledger.session import new_work_folder
 
@@ -19,6 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema for ``mapInArrow``; made where the session is."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df``, computed once and kept in the session's shared checkpoint folder.
 

@@ -29,7 +29,7 @@ TABLES = {
 QUERIES = {
     "benchmark_contamination": "documents", "document_shards": "documents", "near_duplicates": "documents",
     "archived_pages": "pages", "repeated_text": "documents", "page_text": "pages", "nearest_embeddings": None,
-    "text_quality": "documents", "packed_documents": None, "url_verdicts": "pages",
+    "text_quality": "documents", "text_likelihood": "documents", "packed_documents": None, "url_verdicts": "pages",
 }
 
 

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import math
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from storage_ledger.llm import near_duplicates
+from storage_ledger.llm import conversations, language_model, near_duplicates, spelling
 from storage_ledger.llm.decontamination import build_index, contamination, item_phrases, proximity_matches
 from storage_ledger.llm.html_text import main_text
+from storage_ledger.llm.language_model import score_documents
 from storage_ledger.llm.near_duplicates import connected_components, near_duplicate_groups
 from storage_ledger.llm.packing import best_cuts, pack_documents
 from storage_ledger.llm.quality import document_quality
@@ -213,3 +218,136 @@ def test_url_rules_without_ascii_tokens(spark):
     rules = [UrlRule("рф", "block"), UrlRule("b.org", "block")]
     got = {r.page_id: r.rule for r in judge_urls(pages, rules).collect()}
     assert got == {0: "рф", 1: "b.org", 2: None}
+
+
+def test_spelling_variants_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "BLOCK_WORDS", 8)  # Large blocks are dealt into parts.
+    chosen = random.Random(11)
+    stems = ["".join(chosen.choices("abé", k=7)) for _ in range(12)]
+    counts = Counter({stem: 10 ** (i % 4) for i, stem in enumerate(stems)})
+    for stem in stems:
+        for at in range(len(stem) + 1):  # Made-up typing errors.
+            counts.update({stem[:at] + stem[at + 1 :], stem[:at] + "b" + stem[at:], stem[:at] + "ÿ" + stem[at + 1 :]})
+    counts.update({"x" * 3000: 20, "x" * 3001: 2})
+    texts = [" ".join([word] * n) for word, n in counts.items()]
+    got = {r.word: r for r in spelling.spelling_variants(documents(spark, [*texts, None, ""]), min_count=1).collect()}
+
+    def near(a, b):
+        if len(a) > len(b):
+            a, b = b, a
+        same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+        return a != b and len(b) - len(a) < 2 and a[same + (len(a) == len(b)) :] == b[same + 1 :]
+
+    known = {word: n for word, n in counts.items() if len(word) >= 7}
+    assert set(got) == set(known)
+    forms = {}
+    for word, n in known.items():
+        others = sorted((-m, other) for other, m in known.items() if near(word, other))
+        form = others[0][1] if others and -others[0][0] >= 10 * n else None
+        forms[word] = form
+        assert (got[word].form, got[word].n, got[word].n_near) == (form, n, len(others))
+        assert got[word].form_n == (known[form] if form else None)
+    for word in known:
+        root = word
+        while forms[root]:
+            root = forms[root]
+        assert got[word].root == root
+
+
+def discounted(counts):
+    few = [sum(n == k for n in counts) for k in range(1, 5)]
+    return language_model.discounts(*few)
+
+
+def test_document_scores_equal_brute_force(spark, monkeypatch, scratch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 500)  # Several blocks and shards.
+    chosen = random.Random(12)
+    texts = [" ".join(chosen.choices("The of a bb cc dd ee ff gg".split(), [9, 7, 5, 3, 2, 2, 1, 1, 1], k=30)) for _ in range(80)]
+    texts += [None, "", "unknown words", "the  THE\n"]
+    documents_ = documents(spark, texts)
+    rows = score_documents(documents_, f"{scratch}/model", F.col("doc_id") % 4 < 3).collect()
+    tokens = [["end", *(text or "").lower().split(), "end"] for text in texts]
+    learnt = [t for i, t in enumerate(tokens) if i % 4 < 3]
+    count = Counter(word for t in learnt for word in t[1:])
+    pairs = Counter(pair for t in learnt for pair in zip(t, t[1:]))
+    follows = Counter(word for _, word in pairs)
+    off, off_alone = discounted(pairs.values()), discounted(follows.values())
+
+    def alone(word):
+        left = sum(off_alone[min(n, 3)] for n in follows.values())
+        return (follows[word] - off_alone[min(follows[word], 3)] + left / (len(count) + 1)) / len(pairs)
+
+    def likely(before, word):
+        after = [n for (first, _), n in pairs.items() if first == before]
+        if not after:
+            return alone(word)
+        left = sum(off[min(n, 3)] for n in after)
+        return (pairs[before, word] - off[min(pairs[before, word], 3)] + left * alone(word)) / sum(after)
+
+    for before in ("end", "the", "never met"):
+        assert sum(likely(before, word) for word in [*count, "never met"]) == pytest.approx(1)
+    assert len(rows) == len(texts)
+    for row in rows:
+        words_ = tokens[row.doc_id]
+        assert (row.n_tokens, row.train_tokens) == (len(words_) - 1, count.total())
+        assert row.n_known == sum(word in count for word in words_[1:])
+        assert row.score == pytest.approx(sum(math.log10(likely(*pair)) for pair in zip(words_, words_[1:])))
+        base = sum(math.log10((count[word] + 1) / (count.total() + len(count) + 1)) for word in words_[1:])
+        assert row.base_score == pytest.approx(base)
+    again = score_documents(documents_, f"{scratch}/model").collect()
+    assert {r.doc_id: r.score for r in again} == pytest.approx({r.doc_id: r.score for r in rows})
+
+
+def cheapest_repair(kinds):
+    """Cost and edits by trying all edits up to a length, cheapest first."""
+    rows = [(kind.lower(), kind == "x", kind.isupper()) for kind in kinds]
+    found, queue = {}, [(0, "", 0, "")]
+    while queue:
+        cost, edits, done, roles = heapq.heappop(queue)
+        if done == len(rows) and re.fullmatch("(s?(ua)+)?", roles):
+            return cost, edits
+        # What can follow depends on the last role only.
+        state = done, roles[-1:], len(roles) == 1
+        if not re.fullmatch("s?(ua)*u?", roles) or found.setdefault(state, (cost, edits)) != (cost, edits):
+            continue
+        for role in "ua":
+            heapq.heappush(queue, (cost + 3, edits + "I", done, roles + role))
+        if done < len(rows):
+            role, gone, cut = rows[done]
+            heapq.heappush(queue, (cost + 4, edits + "D", done + 1, roles))
+            if not gone:
+                heapq.heappush(queue, (cost + 3 * cut, edits + "K", done + 1, roles + role))
+                for other in "ua":
+                    heapq.heappush(queue, (cost + 3 + 3 * cut, edits + "R", done + 1, roles + other))
+
+
+def test_cheapest_edits_equal_a_search():
+    chosen = random.Random(13)
+    for length in [0, 1, 2, 3, 5, 8, 13, 40]:
+        for _ in range(25):
+            kinds = "".join(chosen.choices("suaoSUAOx", k=length))
+            assert conversations.cheapest_edits(conversations.parsed(kinds)) == cheapest_repair(kinds)
+
+
+def test_repaired_conversations(spark):
+    # Made-up chat turns with deliberate faults.
+    turns = [
+        (1, 0, "user", "Hi."), (1, 1, "assistant", "Hello."),
+        (2, None, "system", "Be kind."), (2, 1, "user", "Why?"), (2, 1, "user", "Why?"), (2, 4, "user", "So"),
+        (3, 7, None, None),
+        *((4, i, "user" if i % 2 == 0 else "assistant", f"Turn {i}.") for i in range(301)),
+    ]
+    frame = spark.createDataFrame([(*t, "x") for t in turns], "conv_id long, turn long, role string, text string, place string")
+    report, repaired = conversations.repair_conversations(frame.repartition(7))
+    got = {r.conv_id: tuple(r)[1:] for r in report.collect()}
+    assert got[1] == (0, 0, 0, 0, 0, 0, "KK")
+    assert got[2] == (2, 0, 1, 1, 2, 10, "KKDR")
+    assert got[3] == (0, 1, 0, 0, 0, 4, "D")
+    assert got[4] == (0, 0, 0, 0, 0, 3, "K" * 301 + "I")
+    rows = sorted(tuple(r) for r in repaired.where("conv_id = 2").collect())
+    assert rows == [(2, 0, "K", "system", "Be kind."), (2, 1, "K", "user", "Why?"), (2, 2, "R", "assistant", "So")]
+    digests = {r.conv_id: r.sha256 for r in conversations.text_digests(repaired).collect()}
+    lines = [f"{role}:{text}" for _, _, role, text in turns[6 + 1 :]] + ["assistant:"]
+    assert digests[4] == hashlib.sha256("\n".join(lines).encode()).hexdigest() and 3 not in digests
+    empty = conversations.repair_conversations(frame.limit(0))
+    assert [df.count() for df in empty] == [0, 0]
