@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-#: Numbers about the whole array that its file starts with.
+#: Sums that a file starts with; after them stands the width of its numbers.
 HEADER = 8
 
 
@@ -53,11 +53,13 @@ class HashArrays:
         """Write the file at once, so that a repeated task only replaces it by its equal."""
         system, path = _file_system(folder)
         system.create_dir(path, recursive=True)
-        header = np.zeros(HEADER)
+        columns = self.columns.astype(np.min_scalar_type(int(self.columns.max(initial=0))))
+        header = np.zeros(HEADER + 1)
         header[: len(self.sums)] = self.sums
+        header[HEADER] = columns.itemsize
         unfinished = f"{path}/_{uuid.uuid4().hex}"
         with system.open_output_stream(unfinished) as file:
-            for part in (header, self.keys.astype("<u8"), self.columns.astype("<f4")):
+            for part in (header, self.keys.astype("<u8"), columns):
                 file.write(np.ascontiguousarray(part).tobytes())
         system.move(unfinished, f"{path}/{name}")
 
@@ -67,10 +69,12 @@ class HashArrays:
         system, path = _file_system(folder)
         with system.open_input_file(f"{path}/{name}") as file:
             data = file.read_buffer()
-        count = (data.size - 8 * HEADER) // (8 + 4 * columns)
-        keys = np.frombuffer(data, "<u8", count, 8 * HEADER)
-        numbers = np.frombuffer(data, "<f4", count * columns, 8 * (HEADER + count)).reshape(columns, count)
-        return cls(keys, numbers, np.frombuffer(data, "<f8", HEADER))
+        start = 8 * (HEADER + 1)
+        header = np.frombuffer(data, "<f8", HEADER + 1)
+        width = int(header[HEADER])
+        count = (data.size - start) // (8 + width * columns)
+        numbers = np.frombuffer(data, f"<u{width}", count * columns, start + 8 * count)
+        return cls(np.frombuffer(data, "<u8", count, start), numbers.reshape(columns, count), header[:HEADER])
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The numbers of each key, 0 for one that isn't there."""

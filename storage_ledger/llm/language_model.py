@@ -52,10 +52,12 @@ class _Block:
             sizes.append(words.counts + 1)
         tokens, self.sizes = np.concatenate(parts), np.concatenate(sizes)
         self.learnt = np.repeat(table["learnt"].fill_null(False).to_numpy(), self.sizes)
-        self.tokens, self.token = np.unique(tokens, return_inverse=True)
-        self.before = np.concatenate([np.searchsorted(self.tokens, [END])[: len(tokens)], self.token[:-1]])
+        self.tokens, token = np.unique(tokens, return_inverse=True)
+        self.token = token.astype(np.int32)  # Halves what a block takes.
+        self.before = np.roll(self.token, 1)  # The last token of a block is an end.
         pairs = mixed(self.tokens[self.before] * _FACTOR + tokens)
-        self.pairs, self.first, self.pair = np.unique(pairs, return_index=True, return_inverse=True)
+        self.pairs, self.first, pair = np.unique(pairs, return_index=True, return_inverse=True)
+        self.pair = pair.astype(np.int32)
 
 
 def _dealt(keys: np.ndarray, shards: int) -> list[np.ndarray]:
@@ -96,20 +98,19 @@ def discounts(one: float, two: float, three: float, four: float) -> np.ndarray:
     return found if ((found >= 0) & (found <= range(4))).all() else usual
 
 
-def _probabilities(
-    pairs: np.ndarray, before: np.ndarray, after: np.ndarray, pair_sums: np.ndarray, token_sums: np.ndarray
-) -> np.ndarray:
-    """Of tokens with the numbers ``after``, behind tokens with the numbers ``before``."""
+def _probabilities(b: _Block, pairs: np.ndarray, tokens: np.ndarray, pair_sums: np.ndarray, token_sums: np.ndarray) -> np.ndarray:
+    """Of the second token of each distinct pair of a block, after the first."""
     _, distinct, followed = token_sums[:3]
     off, off_token = discounts(*pair_sums[:4]), discounts(*token_sums[3:7])
-    alone = np.full(len(pairs), 1 / (distinct + 1))
+    alone = np.full(len(b.tokens), 1 / (distinct + 1))
     if followed:
         once, twice = token_sums[3:5]
         left = off_token[1:] @ [once, twice, distinct - once - twice] / followed
-        alone = (after[5] - off_token[np.minimum(after[5], 3)]) / followed + left * alone
-    total = np.maximum(before[1], 1)
-    left = np.where(before[1] > 0, off[1:] @ before[2:5] / total, 1)
-    return (pairs - off[np.minimum(pairs, 3)]) / total + left * alone
+        alone = (tokens[5] - off_token[np.minimum(tokens[5], 3)]) / followed + left * alone
+    total = np.maximum(tokens[1], 1)
+    left = np.where(tokens[1] > 0, off[1:] @ tokens[2:5] / total, 1)
+    before, after = b.before[b.first], b.token[b.first]
+    return (pairs - off[np.minimum(pairs, 3)]) / total[before] + left[before] * alone[after]
 
 
 def score_documents(documents: DataFrame, model: str, learnt: Column | None = None) -> DataFrame:
@@ -184,15 +185,14 @@ def score_documents(documents: DataFrame, model: str, learnt: Column | None = No
         b = _Block(table)
         pairs, pair_sums = _collected(answers, "pairs", b.pairs, 1, shards)
         tokens, token_sums = _collected(answers, "tokens", b.tokens, TOKEN_NUMBERS, shards)
-        count = tokens[0][b.token]
-        likely = _probabilities(pairs[0][b.pair] // 2, tokens[:, b.before], tokens[:, b.token], pair_sums, token_sums)
-        alone = np.log10(count + 1) - np.log10(token_sums[0] + token_sums[1] + 1)
+        likely = np.log10(_probabilities(b, pairs[0] // 2, tokens, pair_sums, token_sums))
+        alone = np.log10(tokens[0] + 1) - np.log10(token_sums[0] + token_sums[1] + 1)
         each = lambda values: np.add.reduceat(values, np.cumsum(b.sizes) - b.sizes)
         return pa.table(
             {
-                "doc_id": table["doc_id"].cast(pa.int64()), "n_tokens": b.sizes, "n_known": each((count > 0).astype(np.int64)),
+                "doc_id": table["doc_id"].cast(pa.int64()), "n_tokens": b.sizes, "n_known": each((tokens[0] > 0).astype(np.int64)[b.token]),
                 "train_tokens": np.full(len(b.sizes), int(token_sums[0])),
-                "base_score": each(alone), "score": each(np.log10(likely)),
+                "base_score": each(alone[b.token]), "score": each(likely[b.pair]),
             }
         )
 
