@@ -12,20 +12,24 @@ have the same anchors at the same places. Texts are cut to the surroundings of
 those anchors that several documents have, and an anchor's texts meet in one
 task. They are aligned there, so a round only sorts strings that start in the same
 column. A task first settles what its own documents share and passes on only what
-is new among them, so a passage that stands everywhere stays small.
+is new among them. Beside a passage that very many documents have, each has a text
+of its own, so there is much new around its outer anchors; those strings meet by
+the hash of the whole string instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from storage_ledger.llm.words import mixed
+from storage_ledger.llm.hash_arrays import packed, unpacked
+from storage_ledger.llm.words import mixed, powers
 
 LENGTH, ANCHOR = 50, 26
 #: Symbols beside an anchor in a string, and the places an anchor can have in it.
@@ -33,16 +37,21 @@ BESIDE, PLACES = LENGTH - ANCHOR, LENGTH - ANCHOR + 1
 #: Text of a block of documents, and text whose anchors meet in one task.
 BLOCK_BYTES, BUCKET_BYTES = 8 << 20, 16 << 20
 #: Anchor hashes travel as their low bytes; a chance match only costs work.
-HASH_BYTES = 6
+HASH_BITS = 48
+#: The strings around an anchor that so many documents have meet by their own hashes.
+FREQUENT_DOCUMENTS = 100_000
 _STEP_BYTES = 1 << 20
 _LAST = np.iinfo(np.int64).max
 
-#: What texts around anchors travel as; covered ones are settled already.
+#: What texts around anchors travel as; covered ones are settled already. Rows are
+#: numbered in the order of their keys in a block.
 _AROUND = (
-    "bucket bigint, block bigint, hashes binary, ids binary, keys binary, places binary,"
-    " valid binary, texts binary, covered_keys binary, covered_places binary, covered binary"
+    "bucket bigint, block bigint, hashes binary, ids binary, rows binary, places binary,"
+    " valid binary, texts binary, covered_rows binary, covered_places binary, covered binary"
 )
-_COVERED = "block bigint, keys binary, places binary, covered binary"
+_LISTED = "bucket bigint, block bigint, hashes binary, documents binary"
+_SHARED = "block bigint, hashes binary, frequent binary"
+_COVERED = "block bigint, rows binary, places binary, covered binary"
 
 
 def _least_of(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -88,32 +97,52 @@ def anchors(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         chosen = np.flatnonzero(hashes == bar)
         bounds = np.searchsorted(chosen, np.concatenate([[0], ends]))
         for i, start, low, high in zip(part, ends - sizes, bounds, bounds[1:]):
-            yield i, chosen[low:high] - start, hashes[chosen[low:high]] & np.uint64(2 ** (8 * HASH_BYTES) - 1)
+            yield i, chosen[low:high] - start, hashes[chosen[low:high]] & np.uint64(2**HASH_BITS - 1)
 
 
-def _packed(hashes: np.ndarray) -> bytes:
-    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]).tobytes()
+def _string_hashes(texts: np.ndarray) -> np.ndarray:
+    """For each row a hash of the ``LENGTH`` bytes from each of the first ``PLACES`` columns."""
+    weights = powers(texts.shape[1])
+    sums = np.cumsum((texts.astype(np.uint64) + np.uint64(1)) * weights, axis=1)
+    sums = np.concatenate([np.zeros((len(texts), 1), np.uint64), sums], axis=1)
+    return mixed((sums[:, LENGTH:] - sums[:, :PLACES]) * weights[PLACES - 1 :: -1]) & np.uint64(2**HASH_BITS - 1)
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // HASH_BYTES, 8), dtype=np.uint8)
-    wide[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
-    return wide.view("<u8").ravel()
+def _is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, which is in order."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _exact_groups(groups: np.ndarray, anchors_: np.ndarray) -> np.ndarray:
+    """``groups`` told apart by the anchors' bytes where equal hashes hide different ones."""
+    _, first, group = np.unique(groups, return_index=True, return_inverse=True)
+    if (anchors_ == anchors_[first][group]).all():
+        return groups
+    together = np.concatenate([groups.astype("<u8").view(np.uint8).reshape(-1, 8), anchors_], axis=1)
+    return np.unique(np.ascontiguousarray(together), axis=0, return_inverse=True)[1].ravel()
 
 
 def repeated_starts(groups: np.ndarray, ids: np.ndarray, valid: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Where strings start that a smaller id of the same group has at the same column.
 
-    ``texts`` has a row of 2 * BESIDE symbols for each text, ``valid`` and the
-    result a bit for each column where a string can start. The columns lie in a
-    file that is read from its end, one for each round.
+    ``texts`` has a row for each text: ``BESIDE`` symbols, the anchor, and as many
+    again. ``valid`` and the result have a bit for each column where a string can
+    start. The columns lie in a file that is read from its end, one for each round.
     """
-    count = len(groups)
-    found = np.zeros(count, dtype=np.uint32)
-    if not count:
+    found = np.zeros(len(groups), dtype=np.uint32)
+    _, group, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(sizes[group] > 1)
+    if not len(several):
+        return found
+    if len(several) < len(groups):  # A text alone in its group repeats nothing.
+        found[several] = repeated_starts(groups[several], ids[several], valid[several], texts[several])
         return found
+    groups, count = _exact_groups(groups, texts[:, BESIDE:LENGTH]), len(groups)
     with tempfile.TemporaryFile() as columns:
-        columns.write(np.ascontiguousarray(texts.T).tobytes())
+        for side in (texts[:, :BESIDE], texts[:, LENGTH:]):
+            columns.write(np.ascontiguousarray(side.T))
         order = np.argsort(groups, kind="stable")
         number = np.cumsum(np.diff(groups[order], prepend=groups[order[:1]]) != 0)
         # Symbols in common with the neighbour before; the first of a group has none.
@@ -121,8 +150,9 @@ def repeated_starts(groups: np.ndarray, ids: np.ndarray, valid: np.ndarray, text
         fresh = np.diff(number, prepend=-1) != 0
         for column in range(2 * BESIDE - 1, -1, -1):
             columns.seek(column * count)
-            symbols = np.frombuffer(columns.read(count), dtype=np.uint8)[order]
-            keys = number * 256 + symbols
+            # The transform: what stands before each text, in the texts' present order.
+            transform = np.frombuffer(columns.read(count), dtype=np.uint8)[order]
+            keys = number * 256 + transform
             moved = np.argsort(keys, kind="stable")
             same = np.flatnonzero(np.diff(keys[moved], prepend=-1) == 0)
             common[:count][fresh] = 0
@@ -151,6 +181,11 @@ def _split(values: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]
     yield from zip(names.tolist(), np.split(order, starts[1:]))
 
 
+def _by_key(table: pa.Table) -> pa.Table:
+    """The rows of a block in an order that is the same each time."""
+    return table.sort_by("key")
+
+
 def _table(rows: list[dict], schema: str) -> pa.Table:
     kinds = {"bigint": pa.int64(), "binary": pa.binary()}
     fields = [(name, kinds[kind]) for name, kind in (x.split() for x in schema.split(","))]
@@ -161,91 +196,104 @@ def _texts(table: pa.Table) -> list[bytes]:
     return [text or b"" for text in table["text"].cast(pa.binary()).to_pylist()]
 
 
-def row_key() -> Column:
-    """Names a document's row also where several rows share a doc_id."""
-    return F.xxhash64("doc_id", "text")
-
-
-def repeated_spans(documents: DataFrame) -> DataFrame:
+def repeated_spans(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Each document with the bytes that stay after repeats are taken out.
 
-    Returns doc_id, key (see ``row_key``), n_bytes, n_removed, n_spans (runs of removed bytes), kept
-    (binary) and text, the readable remainder: it keeps every character of which
-    a byte stays. A byte goes if some string of ``LENGTH`` bytes over it also
+    Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes), kept (binary),
+    text, the readable remainder, and carried, a struct of the columns named there (doc_id
+    if there are none).
+    The remainder keeps every character of which a byte stays; a null stays null. A byte goes if some string of ``LENGTH`` bytes over it also
     starts in a document with a smaller doc_id; repeats within a document stay,
     and so do those among rows with the same doc_id. A null text counts as empty,
-    a null doc_id as the greatest. Other columns are ignored.
+    a null doc_id as the greatest. Other columns are left out.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, buckets = 1 + size // BLOCK_BYTES, 1 + size // BUCKET_BYTES
-    key = row_key()
+    key = F.xxhash64("doc_id", "text")
     # One shuffle of the texts serves all three passes over them.
     texts = documents.select(
-        "doc_id", "text", key.alias("key"), F.pmod(key, F.lit(blocks)).alias("block")
+        "doc_id", "text", key.alias("key"), F.pmod(key, F.lit(blocks)).alias("block"),
+        F.struct(*(carried or ["doc_id"])).alias("carried"),
     ).repartition("block")
 
     def block_anchors(table: pa.Table) -> pa.Table:
-        # A hash that two documents of the block have is listed twice.
         found = [np.unique(hashes) for _, _, hashes in anchors(_texts(table))]
-        hashes = np.sort(np.concatenate([np.zeros(0, np.uint64), *found]))
-        third = np.zeros(len(hashes), dtype=bool)
-        third[2:] = hashes[2:] == hashes[:-2]
-        hashes = hashes[~third]
+        hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
         block = table["block"][0].as_py()
         return _table(
-            [{"bucket": b, "block": block, "hashes": _packed(hashes[at])} for b, at in _split(hashes, buckets)],
-            "bucket bigint, block bigint, hashes binary",
+            [
+                {"bucket": b, "block": block, "hashes": packed(hashes[at], ascending=True), "documents": packed(counts[at])}
+                for b, at in _split(hashes, buckets)
+            ],
+            _LISTED,
         )
 
     def shared_anchors(table: pa.Table) -> pa.Table:
-        lists = [_unpacked(data) for data in table["hashes"].to_pylist()]
-        together = np.sort(np.concatenate(lists))
-        shared = np.unique(together[1:][together[1:] == together[:-1]])
+        lists = [unpacked(data, ascending=True) for data in table["hashes"].to_pylist()]
+        counts = np.concatenate([unpacked(data) for data in table["documents"].to_pylist()])
+        together = np.concatenate(lists)
+        order = np.argsort(together, kind="stable")
+        names, first = np.unique(together[order], return_index=True)
+        times = np.add.reduceat(counts[order], first)
+        shared, frequent = names[times > 1], names[times >= FREQUENT_DOCUMENTS]
         rows = []
         for block, hashes in zip(table["block"].to_pylist(), lists):
-            hashes = np.intersect1d(hashes, shared)
+            hashes = hashes[_is_among(hashes, shared)]
             if len(hashes):
-                rows.append({"block": block, "hashes": _packed(hashes)})
-        return _table(rows, "block bigint, hashes binary")
+                often = hashes[_is_among(hashes, frequent)]
+                rows.append(
+                    {"block": block, "hashes": packed(hashes, ascending=True), "frequent": packed(often, ascending=True)}
+                )
+        return _table(rows, _SHARED)
 
     def texts_around(table: pa.Table, shared: pa.Table) -> pa.Table:
-        known = np.sort(np.concatenate([np.zeros(0, np.uint64), *map(_unpacked, shared["hashes"].to_pylist())]))
+        known, frequent = (
+            np.sort(np.concatenate([np.zeros(0, np.uint64), *(unpacked(x, ascending=True) for x in shared[name].to_pylist())]))
+            for name in ("hashes", "frequent")
+        )
         if not len(known) or not table.num_rows:
             return _table([], _AROUND)
+        table = _by_key(table)
         values = _texts(table)
         order_ids = table["doc_id"].fill_null(_LAST).to_numpy()
-        keys = table["key"].to_numpy()
-        offsets = np.concatenate([np.arange(-BESIDE, 0), np.arange(ANCHOR, LENGTH)])
         parts: list[tuple] = []
         for i, places, hashes in anchors(values):
-            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            places, hashes = places[known[at] == hashes], hashes[known[at] == hashes]
+            at = _is_among(hashes, known)
+            places, hashes = places[at], hashes[at]
             data = np.frombuffer(values[i], dtype=np.uint8)
-            around = data[np.clip(places[:, None] + offsets, 0, len(data) - 1)]
+            around = data[np.clip(places[:, None] + np.arange(-BESIDE, LENGTH), 0, len(data) - 1)]
             begins = places[:, None] - BESIDE + np.arange(PLACES)
             able = (begins >= 0) & (begins + LENGTH <= len(data))
             valid = (able << np.arange(PLACES)).sum(axis=1).astype(np.uint32)
-            count = len(places)
-            parts.append((hashes, np.full(count, order_ids[i]), np.full(count, keys[i]), places.astype(np.uint32), valid, around))
-        hashes, ids, owners, places, valid, around = map(np.concatenate, zip(*parts))
-        covered = repeated_starts(hashes, ids, valid, around)
-        block, rows = table["block"][0].as_py(), []
-        done = covered > 0
+            parts.append((hashes, np.full(len(places), i), places, valid, around))
+        hashes, owners, places, valid, around = map(np.concatenate, zip(*parts))
+        parts.clear()
+        covered = repeated_starts(hashes, order_ids[owners], valid, around)
+        block, done = table["block"][0].as_py(), covered > 0
         new = np.flatnonzero(covered != valid)
-        for bucket, at in _split(hashes[new], buckets):
-            at = new[at]
+        often = _is_among(hashes[new], frequent)
+        # A string around a frequent anchor is an entry of its own.
+        split = new[often]
+        open_bits = (valid[split] & ~covered[split])[:, None] >> np.arange(PLACES, dtype=np.uint32) & np.uint32(1)
+        which, column = np.nonzero(open_bits)
+        groups = np.concatenate([hashes[new[~often]], _string_hashes(around[split])[which, column]])
+        valid = np.concatenate([valid[new[~often]], np.uint32(1) << column.astype(np.uint32)])
+        new = np.concatenate([new[~often], split[which]])
+        rows = []
+        for bucket, at in _split(groups, buckets):
+            at = at[np.argsort(groups[at], kind="stable")]
             rows.append(
                 {
-                    "bucket": bucket, "block": block, "hashes": _packed(hashes[at]),
-                    "ids": ids[at].tobytes(), "keys": owners[at].tobytes(),
-                    "places": places[at].tobytes(), "valid": valid[at].tobytes(),
-                    "texts": pa.compress(around[at].tobytes(), codec="zstd", asbytes=True),
+                    "bucket": bucket, "block": block, "hashes": packed(groups[at], ascending=True),
+                    "ids": packed(order_ids[owners[new[at]]]), "rows": packed(owners[new[at]]),
+                    "places": packed(places[new[at]]), "valid": packed(valid[at]),
+                    "texts": pa.compress(around[new[at]].tobytes(), codec="zstd", asbytes=True),
                 }
             )
         rows.append(
             {
-                "bucket": block % buckets, "block": block, "covered_keys": owners[done].tobytes(),
-                "covered_places": places[done].tobytes(), "covered": covered[done].tobytes(),
+                "bucket": block % buckets, "block": block, "covered_rows": packed(owners[done]),
+                "covered_places": packed(places[done]), "covered": packed(covered[done]),
             }
         )
         return _table(rows, _AROUND)
@@ -253,44 +301,47 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     def settle(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         result = [
-            {"block": row["block"], "keys": row["covered_keys"], "places": row["covered_places"], "covered": row["covered"]}
+            {"block": row["block"], "rows": row["covered_rows"], "places": row["covered_places"], "covered": row["covered"]}
             for row in rows if row["covered"]
         ]
         rows = [row for row in rows if row["hashes"]]
         if rows:
-            column = lambda name, kind: np.concatenate([np.frombuffer(row[name], kind) for row in rows])
-            valid = column("valid", np.uint32)
-            counts = np.array([len(row["valid"]) // 4 for row in rows])
-            around = np.concatenate(
-                [
-                    np.frombuffer(pa.decompress(row["texts"], n * 2 * BESIDE, "zstd"), np.uint8)
-                    for row, n in zip(rows, counts.tolist())
-                ]
-            ).reshape(-1, 2 * BESIDE)
-            hashes = np.concatenate([_unpacked(row["hashes"]) for row in rows])
-            covered = repeated_starts(hashes, column("ids", np.int64), valid, around)
-            keys, places = column("keys", np.int64), column("places", np.uint32)
-            for row, end, count in zip(rows, np.cumsum(counts), counts):
-                at = end - count + np.flatnonzero(covered[end - count : end])
+            valid = [unpacked(row["valid"]).astype(np.uint32) for row in rows]
+            width = LENGTH + BESIDE
+            around = [
+                np.frombuffer(pa.decompress(row["texts"], len(x) * width, "zstd"), np.uint8).reshape(-1, width)
+                for row, x in zip(rows, valid)
+            ]
+            hashes = np.concatenate([unpacked(row["hashes"], ascending=True) for row in rows])
+            ids = np.concatenate([unpacked(row["ids"]).view(np.int64) for row in rows])
+            covered = repeated_starts(hashes, ids, np.concatenate(valid), np.concatenate(around))
+            for row, found in zip(rows, np.split(covered, np.cumsum([len(x) for x in valid])[:-1])):
+                at = np.flatnonzero(found)
                 if len(at):
                     result.append(
                         {
-                            "block": row["block"], "keys": keys[at].tobytes(),
-                            "places": places[at].tobytes(), "covered": covered[at].tobytes(),
+                            "block": row["block"], "rows": packed(unpacked(row["rows"])[at]),
+                            "places": packed(unpacked(row["places"])[at]), "covered": packed(found[at]),
                         }
                     )
         return _table(result, _COVERED)
 
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
-        column = lambda name, kind: np.frombuffer(b"".join(found[name].to_pylist()), kind)
-        keys, places, covered = column("keys", np.int64), column("places", np.uint32), column("covered", np.uint32)
-        order = np.argsort(keys, kind="stable")
-        keys, places, covered = keys[order], places[order].astype(np.int64), covered[order]
+        table = _by_key(table)
+        owners, places, covered = (
+            np.concatenate([np.zeros(0, np.uint64), *map(unpacked, found[name].to_pylist())]).astype(np.int64)
+            for name in ("rows", "places", "covered")
+        )
+        order = np.argsort(owners, kind="stable")
+        owners, places, covered = owners[order], places[order], covered[order]
+        bounds = np.searchsorted(owners, np.arange(table.num_rows + 1)).tolist()
         rows = []
-        for doc_id, key, text in zip(table["doc_id"].to_pylist(), table["key"].to_pylist(), _texts(table)):
-            low, high = np.searchsorted(keys, [key, key + 1]) if key < _LAST else (np.searchsorted(keys, key), len(keys))
-            row, column_of = np.nonzero((covered[low:high, None] >> np.arange(PLACES, dtype=np.uint32)) & 1)
+        for text, low, high in zip(_texts(table), bounds, bounds[1:]):
+            row, column_of = np.nonzero((covered[low:high, None] >> np.arange(PLACES)) & 1)
             begins = np.unique(places[low:high][row] - BESIDE + column_of)
+            if not len(begins):
+                rows.append({"n_bytes": len(text), "n_removed": 0, "n_spans": 0, "kept": text, "text": text})
+                continue
             steps = np.zeros(len(text) + 1, dtype=np.int64)
             steps[begins] += 1
             steps[begins + LENGTH] -= 1
@@ -298,26 +349,28 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             data = np.frombuffer(text, dtype=np.uint8)
             # A character stays if one of its bytes does.
             first = np.flatnonzero((data & 0xC0) != 0x80)
-            whole = gone
-            if len(first) and len(begins):
-                whole = np.repeat(np.logical_and.reduceat(gone, first), np.diff(first, append=len(data)))
+            whole = np.repeat(np.logical_and.reduceat(gone, first), np.diff(first, append=len(data)))
             rows.append(
                 {
-                    "doc_id": doc_id, "key": key, "n_bytes": len(text), "n_removed": int(gone.sum()),
+                    "n_bytes": len(text), "n_removed": int(gone.sum()),
                     "n_spans": int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()),
                     "kept": data[~gone].tobytes(), "text": data[~whole].tobytes(),
                 }
             )
-        return _table(
-            rows, "doc_id bigint,key bigint,n_bytes bigint,n_removed bigint,n_spans bigint,kept binary,text binary"
+        result = _table(rows, "n_bytes bigint,n_removed bigint,n_spans bigint,kept binary,text binary")
+        text = pa.compute.if_else(table["text"].is_null(), None, result["text"].cast(pa.string()))
+        return pa.table(
+            {"doc_id": table["doc_id"].cast(pa.int64())}
+            | {name: result[name] for name in ("n_bytes", "n_removed", "n_spans", "kept")}
+            | {"text": text, "carried": table["carried"]}
         )
 
     by_block = texts.groupBy("block")
-    listed = by_block.applyInArrow(block_anchors, "bucket bigint, block bigint, hashes binary")
-    shared = listed.groupBy("bucket").applyInArrow(shared_anchors, "block bigint, hashes binary")
+    listed = by_block.applyInArrow(block_anchors, _LISTED)
+    shared = listed.groupBy("bucket").applyInArrow(shared_anchors, _SHARED)
     around = by_block.cogroup(shared.groupBy("block")).applyInArrow(texts_around, _AROUND)
     covered = around.groupBy("bucket").applyInArrow(settle, _COVERED)
-    result = by_block.cogroup(covered.groupBy("block")).applyInArrow(
-        cut, "doc_id bigint, key bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, text binary"
-    )
-    return result.withColumn("text", F.col("text").cast("string"))
+    result = StructType.fromDDL(
+        "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, text string"
+    ).add(texts.schema["carried"])
+    return by_block.cogroup(covered.groupBy("block")).applyInArrow(cut, result)
