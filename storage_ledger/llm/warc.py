@@ -20,12 +20,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storage_ledger.llm.tables import stored
+from storage_ledger.operators.joins import broadcast_if_small
 from storage_ledger.session import new_work_folder
 
+#: Starts a record. No end of it is a start of it, so two never overlap, and reading
+#: between them finds each one, in a payload too.
 MAGIC = "WARC/1.1\r\n"
 BREAK = "\r\n\r\n"
-#: What lies between the contents of two candidates.
-BOUNDARY = BREAK + MAGIC
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Stretch of an archive by which parts of split payloads are matched.
+STRETCH_BYTES = 1 << 16
 #: Shorter payloads are always stored, as a revisit record would save nothing.
 LEAST_REVISIT_BYTES = 100
 
@@ -43,7 +47,8 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = LEAST_REV
     Of pages with equal payloads of at least ``least_revisit`` bytes the smallest
     page_id is stored as a response, and the others refer to it. A null payload is
     an empty one. Rows that share page_id and payload are alike. White space and
-    control characters in a URL are left out of its header.
+    control characters in a URL are left out of its header, and one that ends like the
+    magic line gets an equal form.
     """
     payload = F.coalesce("html", F.lit(""))
     digested = pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
@@ -59,13 +64,14 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = LEAST_REV
     rows = rows.join(revisits, ["page_id", "digest"], "left")
     again = F.col("first").isNotNull()
     uri = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "")
+    uri = F.regexp_replace(uri, r"WARC/1\.1$", "WARC/1%2E1")
     header = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(again, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("\r\nWARC-Target-URI: "), uri,
         F.lit("\r\nWARC-Payload-Digest: sha256:"), F.col("digest"),
-        F.when(again, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">"))).otherwise(""),
+        F.when(again, F.concat(F.lit(f"\r\nWARC-Profile: {PROFILE}\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
         F.when(again, F.lit(0)).otherwise(F.octet_length("payload")).cast("string"),
     )
@@ -76,7 +82,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = LEAST_REV
 
 def _candidate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """What stands between magic lines, with its file and the block it was read from."""
-    return spark.read.option("lineSep", BOUNDARY).text(folder).select(
+    return spark.read.option("lineSep", MAGIC).text(folder).select(
         F.col("value").cast("binary").alias("value"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -91,23 +97,18 @@ def _located(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, int,
             if (file, block) != place:
                 place, at = (file, block), 0
             yield file, block, at, value
-            at += len(value) + len(BOUNDARY)
+            at += len(value) + len(MAGIC)
 
 
 def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [part.split()[0] for part in CANDIDATE_SCHEMA.split(", ")]
     rows: list[dict] = []
     for file, block, at, content in _located(batches):
-        first = block == 0 and at == 0
-        magic = len(MAGIC) if first else 0
         row = dict.fromkeys(names) | {
-            "file": file, "block": block, "start": at if first else at - len(MAGIC),
-            "stop": at + len(content) + len(BOUNDARY),
+            "file": file, "block": block, "start": at - len(MAGIC), "stop": at + len(content) + len(MAGIC),
         }
-        end = content.find(BREAK.encode(), magic)
-        if end < 0:  # The payload starts with the magic line, so the boundary took the break.
-            end = len(content)
-        fields = {name.lower(): value for name, value in _HEADER.findall(content[magic:end])}
+        end = content.find(BREAK.encode())
+        fields = {name.lower(): value for name, value in _HEADER.findall(content[: max(0, end)])}
         size = fields.get(b"content-length", b"")
         if size.isdigit() and len(size) < 18:
             start, size = end + len(BREAK), int(size)
@@ -167,7 +168,7 @@ def reachable(candidates: DataFrame) -> DataFrame:
 
 
 def _torn_digests(spark: SparkSession, folder: str, torn: DataFrame, bases: DataFrame) -> DataFrame:
-    """Digests of payloads that hold the boundary, put together from their parts."""
+    """Digests of payloads that hold the magic line, put together from their parts."""
 
     def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, block, at, content in _located(batches):
@@ -175,21 +176,26 @@ def _torn_digests(spark: SparkSession, folder: str, torn: DataFrame, bases: Data
 
     def digest(record: pd.DataFrame) -> pd.DataFrame:
         record = record.sort_values("at")
-        joined = BOUNDARY.encode().join(record["content"])
+        joined = MAGIC.encode().join([*record["content"], b""])
         begin = int(record["payload_start"].iloc[0] - record["at"].iloc[0])
         payload = joined[begin : begin + int(record["payload_bytes"].iloc[0])]
         found = {"file": record["file"].iloc[0], "start": record["start"].iloc[0]}
         return pd.DataFrame([found | {"whole_digest": hashlib.sha256(payload).hexdigest()}])
 
+    stretch = lambda at: F.expr(f"{at} div {STRETCH_BYTES}")
+    spans = torn.select(
+        "file", "start", "next", "payload_start", "payload_bytes",
+        F.explode(F.sequence(stretch("start"), stretch("next"))).alias("stretch"),
+    )
     pieces = _candidate_texts(spark, folder).mapInArrow(
         parts, "file string, block bigint, at bigint, content binary"
     )
-    pieces = pieces.join(bases, ["file", "block"]).withColumn("at", F.col("at") + F.col("base"))
-    spans = torn.select("file", "start", "next", "payload_start", "payload_bytes")
+    pieces = pieces.join(broadcast_if_small(bases), ["file", "block"]).withColumn("at", F.col("at") + F.col("base"))
     inside = (F.col("at") >= F.col("start")) & (F.col("at") < F.col("next"))
+    # Few spans go to the contents, so that only those of split payloads move.
     return (
-        pieces.join(spans, "file").where(inside).groupBy("file", "start")
-        .applyInPandas(digest, "file string, start bigint, whole_digest string")
+        pieces.withColumn("stretch", stretch("at")).join(broadcast_if_small(spans), ["file", "stretch"]).where(inside)
+        .groupBy("file", "start").applyInPandas(digest, "file string, start bigint, whole_digest string")
     )
 
 
@@ -202,8 +208,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     found = stored(_candidate_texts(spark, folder).mapInArrow(_candidates, CANDIDATE_SCHEMA), "candidates")
     bases = _block_starts(found)
-    moved = [F.when(F.lit(name == "start") & (F.col("start") == 0) & (F.col("block") == 0), F.lit(0))
-             .otherwise(F.col(name) + F.col("base")).alias(name) for name in ("start", "next", "payload_start")]
+    moved = [(F.col(name) + F.col("base")).alias(name) for name in ("start", "next", "payload_start")]
     placed = found.join(bases, ["file", "block"]).select(
         "file", *moved, "page_id", "record_type", "refers_to", "payload_bytes", "digest"
     )
