@@ -5,8 +5,10 @@ each block of text, with the number of tags around it. Content has much text for
 each tag; the ratios are smoothed with a Gaussian along the page and split into
 two clusters. A region, an article or else the innermost container, is content
 unless its ratio is clearly below the upper cluster. Articles or sections side by side
-are one region. What a page marks as navigation, advert, comment and the like is never
-part of one.
+are one region. If that isn't an article, the container around all content is kept
+whole, however short some of its lines are, and so is text that stands directly in an
+outer one; only lines of links outside the content regions are left out there. What a page marks
+as navigation, advert, comment and the like is never part of the text.
 """
 
 from __future__ import annotations
@@ -34,6 +36,24 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby"
     " rp rt s samp small span strike strong sub sup time tt u var wbr".split()
 )
+#: Elements that a page's head can hold; any other ends it.
+_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Elements that end an open paragraph.
+_ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5"
+    " h6 header hgroup hr main menu nav ol p pre search section table ul".split()
+)
+#: What may lack an end tag: the elements that end it when they start, and those it can't be ended through.
+_IMPLIED_ENDS = {
+    "p": (_ENDS_PARAGRAPH, frozenset("table td th caption button object template".split())),
+    "li": (frozenset(["li"]), frozenset("ul ol menu".split())),
+    "dt": (frozenset("dt dd".split()), frozenset(["dl"])),
+    "dd": (frozenset("dt dd".split()), frozenset(["dl"])),
+    "td": (frozenset("td th tr thead tbody tfoot".split()), frozenset(["table"])),
+    "th": (frozenset("td th tr thead tbody tfoot".split()), frozenset(["table"])),
+    "tr": (frozenset("tr thead tbody tfoot".split()), frozenset(["table"])),
+    "option": (frozenset("option optgroup".split()), frozenset(["select"])),
+}
 _REGIONS = frozenset("article main section div td body".split())
 #: Words in a class, id or role that mark a part as something else than content.
 _MARKS = (
@@ -54,11 +74,12 @@ _SMOOTHING = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 
 @dataclass
 class Line:
-    """A block's text, the tags met while it was read, and the region it lies in."""
+    """A block's text, the tags met while it was read, the region it lies in, and how much of it is links."""
 
     text: str
     tags: int
     region: int
+    linked: int = 0
 
 
 def _is_marked(attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
@@ -87,20 +108,37 @@ class _Lines(HTMLParser):
         self.lines: list[Line] = []
         self.open = [_Element()]
         self.articles: dict[int, bool] = {}  # region, lies in a marked element
+        self.outer: dict[int, int] = {}  # region, the one around it
         self.parts: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = self.regions = self.linked = self.links = 0
 
     def _end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.lines.append(Line(text, max(1, self.tags), self.open[-1].region))
+            self.lines.append(Line(text, max(1, self.tags), self.open[-1].region, self.linked))
             self.tags = 0
-        self.parts = []
+        self.parts, self.linked = [], 0
+
+    def _close(self, tag: str, through: frozenset[str] | None = None) -> None:
+        """Close the innermost open ``tag``, unless an element of ``through`` lies inside it."""
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag == tag:
+                self._end_line()
+                del self.open[depth:]
+                break
+            if through and self.open[depth].tag in through:
+                break
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        self.links += tag == "a"
         if tag not in _INLINE:
             self._end_line()
+            for open_tag, (ends, through) in _IMPLIED_ENDS.items():
+                if tag in ends:
+                    self._close(open_tag, through)
+        if self.open[-1].tag == "head" and tag not in _HEAD:
+            self._close("head")
         if tag in _VOID:
             return
         outer = self.open[-1]
@@ -109,6 +147,7 @@ class _Lines(HTMLParser):
         if tag in _REGIONS and not outer.in_article:
             region = outer.groups.get(tag, self.regions + 1)
             self.regions = max(self.regions, region)
+            self.outer[region] = outer.region
             if tag in ("article", "section"):
                 outer.groups[tag] = region
             if article:
@@ -125,6 +164,7 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
+        self.links -= tag == "a" and self.links > 0
         if tag not in _INLINE:
             self._end_line()
         for depth in range(len(self.open) - 1, 0, -1):
@@ -133,16 +173,19 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._close("head")
         if not (self.open[-1].aside or self.open[-1].marked):
             self.parts.append(data)
+            self.linked += len(data.strip()) if self.links else 0
 
     def close(self) -> None:
         super().close()
         self._end_line()
 
 
-def page_lines(html: str) -> list[Line]:
-    """The lines of a page outside the parts marked as no content.
+def page_lines(html: str) -> tuple[list[Line], _Lines]:
+    """The lines of a page outside the parts marked as no content, and its parser.
 
     An article in a marked element stays if it is the page's main part: no other
     article has text, and there is less text outside.
@@ -154,8 +197,8 @@ def page_lines(html: str) -> list[Line]:
     outside = [line for line in parser.lines if not parser.articles.get(line.region)]
     other = any(line.region in parser.articles for line in outside)
     if other or sum(len(line.text) for line in inside) <= sum(len(line.text) for line in outside):
-        return outside
-    return parser.lines
+        return outside, parser
+    return parser.lines, parser
 
 
 def content_regions(lines: list[Line]) -> set[int]:
@@ -177,13 +220,31 @@ def content_regions(lines: list[Line]) -> set[int]:
     return set(numbers.tolist())
 
 
+def _around(region: int, outer: dict[int, int]) -> list[int]:
+    """The region and all around it, from the inside out."""
+    found = [region]
+    while found[-1] in outer and outer[found[-1]] != found[-1]:
+        found.append(outer[found[-1]])
+    return found
+
+
 def main_text(html: str | None) -> str:
     """The content blocks of a page in order, joined by a blank."""
-    lines = page_lines(html or "")
+    lines, page = page_lines(html or "")
     if not lines:
         return ""
-    regions = content_regions(lines)
-    return " ".join(line.text for line in lines if line.region in regions)
+    content = content_regions(lines)
+    paths = {region: _around(region, page.outer) for region in {line.region for line in lines}}
+    shared = set.intersection(*(set(paths[region]) for region in content))
+    container = next((region for region in paths[min(content)] if region in shared), 0)
+    beside: set[int] = set()
+    if container not in page.articles:  # Text beside an article is no part of it.
+        container, beside = page.outer.get(container, container), shared
+    return " ".join(
+        line.text for line in lines
+        if line.region in content
+        or (2 * line.linked < len(line.text) and (container in paths[line.region] or line.region in beside))
+    )
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
