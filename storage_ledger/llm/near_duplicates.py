@@ -159,7 +159,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has columns a and b, in any order and with repeats. Large-star
     links a node's larger neighbours to the smallest one, small-star its smaller
     ones; they alternate until no link changes. Both are one aggregation and one
-    join, so a node of many links is never gathered in one task.
+    join, in which adaptive execution splits a node of very many links over tasks.
     """
 
     def star(edges: DataFrame, large: bool) -> DataFrame:
@@ -168,7 +168,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         near = both if large else ordered
         smallest = near.groupBy("a").agg(F.min("b").alias("root"))
         smallest = smallest.select("a", F.least("a", "root").alias("root"))
-        moved = near.join(smallest, "a")
+        # By -a, as the aggregation leaves its rows dealt by a: only sides that are
+        # shuffled for the join itself can be split where they are skewed.
+        to = smallest.select((-F.col("a")).alias("minus"), "root")
+        moved = near.join(to, -F.col("a") == F.col("minus")).drop("minus")
         if large:
             moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         else:
