@@ -80,7 +80,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow") -
     tokens = F.array_distinct(F.regexp_extract_all(F.concat("host", "path"), F.lit(f"({_TOKEN})")))
     if not all(rule.tokens for rule in rules):
         tokens = F.array_append(tokens, "")
-    keys = parts.select("host", "path", F.explode(tokens).alias("token"))
+    keys = parts.select("page_id", "host", "path", F.explode(tokens).alias("token"))
     counts = (
         keys.join(filed.select("token").distinct(), "token", "left_semi")
         .groupBy("token").agg(F.count("*").alias("urls"))
@@ -91,10 +91,12 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow") -
         .agg(F.min_by("token", F.struct(F.coalesce("urls", F.lit(0)), "token")).alias("token"))
     )
     fitting = keys.join(index, "token").where(F.rlike(F.concat("host", "path"), F.col("pattern")))
-    best = fitting.groupBy("host", "path").agg(
+    # By page too: pages without a URL are alike in host and path.
+    page = ["page_id", "host", "path"]
+    best = fitting.groupBy(*page).agg(
         F.max(F.struct(F.length("rule").alias("length"), "rule", "verdict")).alias("best")
     )
-    return plain.join(best, ["host", "path"], "left").select(
+    return plain.join(best, page, "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
     )

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storage_ledger.llm import conversations, language_model, near_duplicates, spelling
+from storage_ledger.llm import conversations, language_model, near_duplicates, repeats, spelling
 from storage_ledger.llm.decontamination import build_index, contamination, item_phrases, proximity_matches
 from storage_ledger.llm.html_text import main_text
 from storage_ledger.llm.language_model import score_documents
@@ -25,7 +25,7 @@ from storage_ledger.llm.repeats import repeated_spans
 from storage_ledger.llm.sharding import balanced_shards
 from storage_ledger.llm.url_rules import UrlRule, judge_urls
 from storage_ledger.llm.vector_search import nearest_vectors, whole_numbers
-from storage_ledger.llm.warc import BOUNDARY, archive_round_trip
+from storage_ledger.llm.warc import archive_round_trip
 
 DOCUMENT = "doc_id long, text string, item_id string"  # item_id: a clashing extra column
 
@@ -92,14 +92,22 @@ def test_components_of_a_long_chain(spark):
     assert {r.component for r in connected_components(links).where("node > 0").collect()} == {0}
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("frequent", [2, 1000])
+def test_repeats_equal_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeats, "FREQUENT_DOCUMENTS", frequent)
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 5000)
     chosen = random.Random(6)
     base = "".join(chosen.choices("abé\0", k=300))
     texts = [None, "", "a" * 200, "a" * 60]
-    for _ in range(60):
+    for i in range(120):
         start = chosen.randrange(200)
         texts.append("".join(chosen.choices("ab", k=9)) + base[start : start + chosen.randrange(100)])
-    got = {r.doc_id: r for r in repeated_spans(documents(spark, texts)).collect()}
+        if i % 3 == 0:  # A third of the documents hold the same passage.
+            texts[-1] += base[40:170] + "".join(chosen.choices("ab", k=40))
+    rows = repeated_spans(documents(spark, texts), carried=["item_id"]).collect()
+    got = {r.doc_id: r for r in rows}
+    assert len(rows) == len(texts) and got[0].text is None and got[5].carried.item_id == "x"
     seen: set[bytes] = set()
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -107,6 +115,15 @@ def test_repeats_equal_brute_force(spark):
         gone = {k + j for k, s in enumerate(strings) if s in seen for j in range(50)}
         seen.update(strings)
         assert bytes(got[i].kept) == bytes(b for k, b in enumerate(data) if k not in gone)
+        spans = sum(k - 1 not in gone for k in gone)
+        assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans) == (len(data), len(gone), spans)
+
+
+def test_repeats_tell_anchors_of_equal_hash_apart():
+    texts = np.frombuffer(b"x" * 24 + b"a" * 26 + b"y" * 24 + b"x" * 24 + b"b" * 26 + b"y" * 24, np.uint8).reshape(2, -1)
+    numbers = np.zeros(2, np.uint64), np.arange(2), np.ones(2, np.uint32)
+    assert repeats.repeated_starts(*numbers, texts).tolist() == [0, 0]
+    assert repeats.repeated_starts(*numbers, texts[[0, 0]]).tolist() == [0, 1]
 
 
 def test_shards_are_contiguous_and_balanced(spark):
@@ -120,15 +137,28 @@ def test_shards_are_contiguous_and_balanced(spark):
         assert slots == list(range(len(slots)))
 
 
-def test_archives_reject_records_inside_payloads(spark):
-    inner = "WARC-Record-ID: <urn:page:99>\r\nContent-Length: 2\r\n\r\nhi"
-    pages = [None, "", "a\r\n", "x" * 150, "x" * 150, "y" + BOUNDARY + inner, BOUNDARY, "é\r\n\r"]
-    frame = spark.createDataFrame([(i, "u v", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
-    got = {r.page_id: r for r in archive_round_trip(frame.coalesce(1)).collect()}
-    assert set(got) == set(range(len(pages)))
-    for i, page in enumerate(pages):
-        assert got[i].payload_digest == hashlib.sha256((page or "").encode()).hexdigest()
-    assert (got[4].record_type, got[4].refers_to, got[4].payload_bytes) == ("revisit", 3, 150)
+@pytest.mark.parametrize("block_bytes", [20_000, 1 << 27])
+def test_archives_return_every_page(spark, block_bytes):
+    chosen = random.Random(4)
+    inner = "WARC/1.1\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    parts = ["\r", "\n", "\r\n", "\r\n\r\n", "WARC/1.1", "WARC/1.1\r\n", "x", "é" * 40, inner]
+    pages = [None, "", "x" * 150, "x" * 150, "x" * 99, "x" * 99, "\r\n\r\nWARC/1.1", "\r\nWARC/1.1\r\n"]
+    pages += ["".join(chosen.choices(parts, k=chosen.randrange(12))) for _ in range(150)]
+    urls = ["u v", None, "x://WARC/1.1"]
+    frame = spark.createDataFrame([(i, urls[i % 3], p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+        rows = archive_round_trip(frame.coalesce(2)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert sorted(r.page_id for r in rows) == list(range(len(pages)))
+    for row in rows:
+        payload = (pages[row.page_id] or "").encode()
+        first = (pages[row.page_id] or "") in pages and pages.index(pages[row.page_id])
+        again = len(payload) >= 100 and first < row.page_id
+        assert (row.payload_digest, row.payload_bytes) == (hashlib.sha256(payload).hexdigest(), len(payload))
+        assert (row.record_type, row.refers_to) == (("revisit", first) if again else ("response", None))
 
 
 def test_main_text_leaves_out_boilerplate():
@@ -148,6 +178,25 @@ def test_main_text_keeps_all_content_regions():
         assert main_text(page) == f"{one} {two}"
 
 
+def test_main_text_knows_omitted_end_tags():
+    text = words(30, 14)
+    assert main_text(f"<head><title>t</title><body><article><p>{text}") == text
+    assert main_text(f"<title>t</title><p class=ad>Buy now<p>{text}") == text
+    assert main_text(f"<ul><li class=ad>Buy now<li>{text}<ul><li>One</ul><li>Two</ul>") == f"{text} One Two"
+    assert main_text(f"<table><tr><td class=ad>Buy now<td>{text}<tr><td>42</table>") == f"{text} 42"
+
+
+def test_main_text_keeps_short_lines_of_the_content():
+    text, menu = words(60, 15), "<div><a href=/>Home</a> <a href=/n>News</a></div>"
+    for page, want in [
+        (f"<div>{menu}<div>{text}</div><div>Short end.</div></div>", f"{text} Short end."),
+        (f"Intro sentence.{menu}<div>{text}</div>Closing words.", f"Intro sentence. {text} Closing words."),
+        (f"<h1>Heading</h1>{menu}<div><p>{text}</p></div>", f"Heading {text}"),
+        (f"{menu}<table><tr><td>{text}</td><td>42</td></tr></table>", f"{text} 42"),
+    ]:
+        assert main_text(f"<html><head><title>t</title></head><body>{page}</body></html>") == want
+
+
 def test_main_text_keeps_articles_in_marked_layouts():
     text, rest = words(60, 12), words(20, 13)
     article = f"<article><p>{text}</p><section id='related-work'><p>{rest}</p></section></article>"
