@@ -16,7 +16,7 @@ from storage_ledger.llm.near_duplicates import near_duplicate_groups
 from storage_ledger.llm.packing import pack_documents
 from storage_ledger.llm.quality import THRESHOLD, held_out, text_scorer, train
 from storage_ledger.llm.queries import tokenizer_file
-from storage_ledger.llm.repeats import repeated_spans, row_key
+from storage_ledger.llm.repeats import repeated_spans
 from storage_ledger.llm.tables import read_table, stored
 
 
@@ -39,17 +39,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that one with a smaller id holds too."""
-    cut = repeated_spans(docs).where("n_removed > 0")
-    changed = cut.select("key", F.col("text").alias("rest")).distinct()
-    # The document stays in one column, so that its own can have any names.
-    whole = docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
-    doc, rest = F.col("doc"), F.col("rest")
+    cut = repeated_spans(docs, carried=[name for name in docs.columns if name != "text"])
     columns = {
-        "text": F.coalesce(rest, doc["text"]),
-        "n_chars": F.when(rest.isNull(), doc["n_chars"]).otherwise(F.char_length(rest)),
+        "text": F.col("text"),
+        "n_chars": F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("carried")["n_chars"]),
     }
-    return whole.join(changed, "key", "left").select(
-        *[columns.get(name, doc[name]).cast(kind).alias(name) for name, kind in docs.dtypes]
+    return cut.select(
+        *[columns.get(name, F.col("carried")[name]).cast(kind).alias(name) for name, kind in docs.dtypes]
     )
 
 
