@@ -56,16 +56,17 @@ def snapshots_at_historical_prices(snapshots: DataFrame, history: DataFrame) ->
     )
 
 
-def daily_cost(priced: DataFrame, by_bucket: bool = False) -> DataFrame:
+def daily_cost(priced: DataFrame, by_bucket: bool = False, ordered: bool = True) -> DataFrame:
     """Largest single snapshot's size and monthly cost per day and key.
 
     Groups by UTC day, project, region and class (and bucket with
     ``by_bucket``); both values are maxima, not sums, so repeated rows change
     nothing. Cost is a monthly rate seen that day; never sum it over days.
-    Sorted by day, then cost descending with nulls last.
+    Sorted by day, then cost descending with nulls last, unless not ``ordered``,
+    as for further aggregation.
     """
     keys = ["gcp_project"] + (["bucket_name"] if by_bucket else [])
-    return (
+    days = (
         priced.groupBy(
             utc_date(F.col("observed_at")).alias("observation_date"),
             *keys,
@@ -76,11 +77,13 @@ def daily_cost(priced: DataFrame, by_bucket: bool = False) -> DataFrame:
             F.max("gibibytes").alias("gibibytes"),
             F.max("monthly_cost_usd").alias("monthly_cost_usd"),
         )
-        .orderBy(F.asc("observation_date"), F.desc_nulls_last("monthly_cost_usd"))
         .select(
             "observation_date", *keys, "gibibytes", "monthly_cost_usd", "region", "storage_class"
         )
     )
+    if not ordered:
+        return days
+    return days.orderBy(F.asc("observation_date"), F.desc_nulls_last("monthly_cost_usd"))
 
 
 def cost_by_project_month(daily: DataFrame) -> DataFrame:
@@ -154,12 +157,13 @@ def latest_snapshot_per_bucket(snapshots: DataFrame) -> DataFrame:
     """Each bucket's rows at that bucket's own greatest ``observed_at``.
 
     The per-bucket maximum is an aggregate (combined map-side), and rows are
-    kept by a semi join on (bucket, time), broadcast if it is small, so a bucket with very many rows
-    is spread over tasks by time instead of landing in one window partition.
+    kept by a semi join on (bucket, time), so a bucket with very many rows is spread
+    over tasks by time instead of landing in one window partition. The maxima are
+    computed once; adaptive execution broadcasts them if they turn out small.
     """
     newest = snapshots.groupBy("bucket_name").agg(F.max("observed_at").alias("newest_at"))
     kept = snapshots.alias("s").join(
-        broadcast_if_small(newest).alias("n"),
+        newest.alias("n"),
         F.col("s.bucket_name").eqNullSafe(F.col("n.bucket_name"))
         & (F.col("s.observed_at") == F.col("n.newest_at")),
         "left_semi",

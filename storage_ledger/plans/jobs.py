@@ -17,7 +17,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storage_ledger.operators import diagnostics, pricing, reports
+from storage_ledger.operators import budgeting, diagnostics, pricing, reports
 from storage_ledger.operators import points as point_ops
 from storage_ledger.operators.validation import rejected, validate
 from storage_ledger.plans import collection
@@ -157,7 +157,8 @@ def daily_cost_at_historical_prices(spark: SparkSession, folder: str) -> DataFra
 
 def storage_cost_by_project_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated monthly bill per project, with the size that it leaves unpriced."""
-    return reports.cost_by_project_month(daily_cost_by_bucket(spark, folder))
+    daily = reports.daily_cost(priced_snapshots(spark, folder), by_bucket=True, ordered=False)
+    return reports.cost_by_project_month(daily)
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,6 +324,25 @@ def daily_bucket_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_bucket_totals(daily_snapshots(spark, folder), prices)
 
 
+def class_change_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """What each bucket would save in a cheaper storage class."""
+    listed = _pricing(spark, folder)
+    return budgeting.class_change_savings(
+        daily_bucket_totals(spark, folder), pricing.price_lookup(listed), listed
+    )
+
+
+def cost_change_explained(spark: SparkSession, folder: str) -> DataFrame:
+    """Why the storage bill changed within a week, by project and storage class."""
+    history = pricing.price_history(_pricing(spark, folder))
+    return budgeting.cost_changes(daily_bucket_totals(spark, folder), history)
+
+
+def cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly storage cost of every project for the next 30 days."""
+    return budgeting.cost_forecast(daily_bucket_totals(spark, folder))
+
+
 def daily_snapshots_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily snapshots computed by a stream over the landed series."""
     work = new_work_folder(spark, "daily-stream")
