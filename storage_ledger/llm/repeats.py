@@ -196,7 +196,7 @@ def _texts(table: pa.Table) -> list[bytes]:
     return [text or b"" for text in table["text"].cast(pa.binary()).to_pylist()]
 
 
-def repeated_spans(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def repeated_spans(documents: DataFrame, carried: Sequence[str] = (), block_bytes: int | None = None) -> DataFrame:
     """Each document with the bytes that stay after repeats are taken out.
 
     Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes), kept (binary),
@@ -205,10 +205,11 @@ def repeated_spans(documents: DataFrame, carried: Sequence[str] = ()) -> DataFra
     The remainder keeps every character of which a byte stays; a null stays null. A byte goes if some string of ``LENGTH`` bytes over it also
     starts in a document with a smaller doc_id; repeats within a document stay,
     and so do those among rows with the same doc_id. A null text counts as empty,
-    a null doc_id as the greatest. Other columns are left out.
+    a null doc_id as the greatest. Other columns are left out. A task works on about
+    ``block_bytes`` of text at once; the result is the same for any.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks, buckets = 1 + size // BLOCK_BYTES, 1 + size // BUCKET_BYTES
+    blocks, buckets = 1 + size // (block_bytes or BLOCK_BYTES), 1 + size // BUCKET_BYTES
     key = F.xxhash64("doc_id", "text")
     # One shuffle of the texts serves all three passes over them.
     texts = documents.select(
