@@ -39,7 +39,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that one with a smaller id holds too."""
-    cut = repeated_spans(docs, carried=[name for name in docs.columns if name != "text"])
+    others = [name for name in docs.columns if name != "text"]
+    # Small blocks, as Python workers still hold memory from the stages before.
+    cut = repeated_spans(docs, carried=others, block_bytes=4 << 20)
     columns = {
         "text": F.col("text"),
         "n_chars": F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("carried")["n_chars"]),

@@ -6,9 +6,7 @@ All three start from the full daily size and monthly cost of each bucket (see
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storage_ledger.operators.joins import broadcast_if_small
@@ -109,23 +107,30 @@ def cost_forecast(totals: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
         F.sum("monthly_cost_usd").alias("y")
     )
     age = (F.unix_micros("window_end") - F.unix_micros(last.scalar())) / F.lit(86_400_000_000)
-    # A group has a row for each day of history.
-    lines = costs.select("scope_project", age.alias("x"), "y").groupBy("scope_project").applyInPandas(
-        _median_line, "scope_project string, slope double, level double, miss double"
+    # A list has an element for each day of history.
+    points = costs.groupBy("scope_project").agg(F.collect_list(F.struct(age.alias("x"), "y")).alias("points"))
+    slopes = F.flatten(
+        F.transform("points", lambda p, i: F.transform(
+            F.slice("points", i + 2, F.size("points")), lambda q: (q["y"] - p["y"]) / (q["x"] - p["x"])
+        ))
+    )
+    slope, level = F.col("slope"), F.col("level")
+    lines = (
+        points.withColumn("slope", F.coalesce(_median(slopes), F.lit(0.0)))
+        .withColumn("level", _median(F.transform("points", lambda p: p["y"] - slope * p["x"])))
+        .withColumn("miss", _median(F.transform("points", lambda p: F.abs(p["y"] - level - slope * p["x"]))))
     )
     expected = F.col("level") + F.col("slope") * F.col("n")
     floor = lambda value: F.greatest(value, F.lit(0.0))
-    return lines.select("*", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("n")).select(
+    return lines.drop("points").select("*", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("n")).select(
         "scope_project", (last.scalar() + F.make_dt_interval(F.col("n"))).alias("window_end"),
         floor(expected).alias("expected_usd"), floor(expected - F.col("miss")).alias("low_usd"),
         floor(expected + F.col("miss")).alias("high_usd"),
     )
 
 
-def _median_line(costs: pd.DataFrame) -> pd.DataFrame:
-    x, y = costs["x"].to_numpy(), costs["y"].to_numpy()
-    one, two = np.triu_indices(len(x), 1)
-    slope = float(np.median((y[two] - y[one]) / (x[two] - x[one]))) if len(one) else 0.0
-    level = float(np.median(y - slope * x))
-    miss = float(np.median(np.abs(y - level - slope * x)))
-    return pd.DataFrame([{"scope_project": costs["scope_project"].iloc[0], "slope": slope, "level": level, "miss": miss}])
+def _median(values: Column) -> Column:
+    """Of a list; the mean of the middle two if their number is even, null if there are none."""
+    ordered, size = F.array_sort(values), F.size(values)
+    at = lambda place: F.get(ordered, F.floor(place / 2).cast("int"))
+    return (at(size - 1) + at(size)) / 2
