@@ -17,7 +17,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storage_ledger.operators import budgeting, diagnostics, pricing, reports
+from storage_ledger.operators import budgeting, diagnostics, growth, pricing, reports, usage
 from storage_ledger.operators import points as point_ops
 from storage_ledger.operators.validation import rejected, validate
 from storage_ledger.plans import collection
@@ -35,6 +35,8 @@ from storage_ledger.sources import (
 )
 from storage_ledger.streaming import daily_snapshots_stream as snapshot_stream
 from storage_ledger.streaming import read_daily_snapshots
+from storage_ledger.streaming import read_snapshot_versions, snapshot_versions_stream
+from storage_ledger.streaming.daily_snapshots import daily_series_sizes
 from storage_ledger.streaming.daily_snapshots import daily_snapshots as snapshot_backfill
 
 # Destination that the logged runs append the snapshot history to.
@@ -176,6 +178,13 @@ def storage_growth(spark: SparkSession, folder: str) -> DataFrame:
     return reports.storage_growth(_snapshots(spark, folder))
 
 
+def usage_over_date_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Buckets and sizes of each project over 1, 7 and 28 days, from stored daily summaries."""
+    location = usage.create_summaries(spark, f"{new_work_folder(spark, 'usage')}/summaries")
+    usage.add_snapshots(spark, _snapshots(spark, folder), location)
+    return usage.trailing_usage(usage.read_summaries(spark, location))
+
+
 def snapshot_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot rows with the time rendered as UTC text."""
     return reports.snapshot_export_rows(_snapshots(spark, folder))
@@ -343,6 +352,11 @@ def cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return budgeting.cost_forecast(daily_bucket_totals(spark, folder))
 
 
+def growth_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods of steady growth of every bucket."""
+    return growth.growth_breaks(daily_series_sizes(_series(spark, folder)))
+
+
 def daily_snapshots_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily snapshots computed by a stream over the landed series."""
     work = new_work_folder(spark, "daily-stream")
@@ -356,6 +370,15 @@ def daily_snapshots_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_daily_snapshots(spark, f"{work}/sink")
 
 
+def daily_snapshot_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each daily window as first published, and every later correction."""
+    work = new_work_folder(spark, "versions")
+    query = snapshot_versions_stream(
+        spark, table_path(folder, "metric_series"), f"{work}/sink", f"{work}/checkpoint"
+    )
+    query.awaitTermination()
+    return read_snapshot_versions(spark, f"{work}/sink")
+
 
 # Diagnostics.
 

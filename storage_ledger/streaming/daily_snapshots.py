@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 
 from storage_ledger.functions import utc_date
 from storage_ledger.operators.newest import newest_per_series
-from storage_ledger.operators.points import series_points
-from storage_ledger.schemas import METRIC_SERIES, SNAPSHOT, SNAPSHOT_COLUMNS, TOTAL_BYTES_METRIC
+from storage_ledger.operators.points import series_points, snapshot_labels
+from storage_ledger.operators.validation import is_invalid
+from storage_ledger.schemas import METRIC_SERIES, SERIES_KEY, SNAPSHOT, SNAPSHOT_COLUMNS, TOTAL_BYTES_METRIC
 from storage_ledger.sources import read_stream
 
 # Seconds after UTC midnight at which the daily windows end: 02:00 UTC.
@@ -82,6 +83,27 @@ def daily_snapshots(series: DataFrame, anchor_seconds: int = DEFAULT_ANCHOR_SECO
     return daily_snapshot_rows(points, anchor_seconds)
 
 
+def daily_series_sizes(series: DataFrame, anchor_seconds: int = DEFAULT_ANCHOR_SECONDS) -> DataFrame:
+    """The backfill's rows that break no snapshot rule, each with its ``series`` key.
+
+    Keeps the windows that end between the least and the greatest ``fetched_at`` of
+    ``series``: earlier and later ones are known in part only.
+    """
+    _check_anchor(anchor_seconds)
+    points = _timed_points(series.where(F.col("metric_type") == F.lit(TOTAL_BYTES_METRIC)))
+    landed = series.agg(F.struct(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))).scalar()
+    newest = (
+        points.groupBy(_daily_window(anchor_seconds).alias("window"), *SERIES_KEY)
+        .agg(F.max(F.struct("point_time", "total_bytes")).alias("newest"))
+        .where(F.col("window.end").between(landed["first"], landed["last"]))
+    )
+    rows = newest.select(
+        F.col("window.end").alias("window_end"), "scope_project", F.struct(*SERIES_KEY).alias("series"),
+        F.col("newest.point_time").alias("observed_at"), *snapshot_labels(), F.col("newest.total_bytes").alias("total_bytes"),
+    )
+    return rows.where(~is_invalid())
+
+
 def read_daily_snapshots(spark: SparkSession, sink_location: str) -> DataFrame:
     """Committed rows of a daily snapshot sink."""
     stored = T.StructType(DAILY_SNAPSHOTS.fields + [T.StructField("window_date", T.DateType())])
