@@ -10,7 +10,7 @@ from storage_ledger.__main__ import job_names, main
 def test_every_job_is_offered():
     names = job_names()
     assert "daily_cost" in names and "scheduled_collection" in names
-    assert len(names) == 38
+    assert len(names) == 44
 
 
 def test_job_result_is_written_to_a_new_folder(spark, data_dir, scratch):
