@@ -5,6 +5,8 @@ and stores, for each indexed word, the list of places where it stands; a word's
 place counts through the segment, with a gap between documents, so that one
 integer names both document and position. A phrase is found by shifting the
 lists of its words by their offsets and intersecting them, the shortest first.
+Phrases with a word that a segment lacks are left out there before any list is
+read, and the others are looked up many at a time.
 Segments are searched independently, each in one task, with no shuffle.
 """
 
@@ -30,6 +32,8 @@ BLOCK_BYTES = 4 << 20
 
 #: Text of the documents in one segment of the index.
 SEGMENT_BYTES = 4 << 20
+#: Phrases looked up in a segment together, and places tried for them at once.
+PHRASES_AT_ONCE, PLACES_AT_ONCE = 1 << 16, 1 << 20
 
 SEGMENT_SCHEMA = (
     "doc_ids array<bigint>, n_words array<bigint>, places array<bigint>,"
@@ -83,10 +87,16 @@ def _in_sorted(values: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Phrases:
-    """Test phrases: their word hashes and the item that each belongs to."""
+    """Test phrases: runs of ``length`` words from ``first`` on, with the item of each.
 
-    words: list[np.ndarray]
-    items: list[str]
+    ``words`` holds the word hashes of all items, ``names`` their sorted distinct ids.
+    """
+
+    words: np.ndarray
+    first: np.ndarray
+    length: np.ndarray
+    item: np.ndarray
+    names: list[str]
 
 
 def item_phrases(rows: Iterable[tuple[object, str | None]], window: int = WINDOW) -> Phrases:
@@ -96,13 +106,17 @@ def item_phrases(rows: Iterable[tuple[object, str | None]], window: int = WINDOW
     """
     rows = list(rows)
     words = words_of([text and text.encode("utf-8", "replace") for _, text in rows])
-    phrases = Phrases([], [])
-    for (item, _), start, end in zip(rows, words.bounds, words.bounds[1:]):
-        if end > start:
-            for at in range(start, max(start + 1, end - window + 1)):
-                phrases.words.append(words.hashes[at : min(at + window, end)])
-                phrases.items.append(str(item))
-    return phrases
+    names, name = np.unique(np.array([str(item) for item, _ in rows], dtype=object), return_inverse=True)
+    counts = np.asarray(words.counts, dtype=np.int64)
+    phrases = np.where(counts > 0, np.maximum(1, counts - window + 1), 0)
+    within = np.arange(phrases.sum()) - np.repeat(np.cumsum(phrases) - phrases, phrases)
+    return Phrases(
+        words.hashes,
+        np.repeat(np.cumsum(counts) - counts, phrases) + within,
+        np.repeat(np.minimum(counts, window), phrases),
+        np.repeat(name, phrases),
+        names.tolist(),
+    )
 
 
 class Segment:
@@ -112,41 +126,69 @@ class Segment:
         self.terms = np.frombuffer(row["terms"], dtype=np.uint64)
         self.bounds = np.frombuffer(row["bounds"], dtype=np.int64)
         self.postings = np.frombuffer(row["postings"], dtype=np.uint32).astype(np.int64)
+        # Term and place in one number: all lists together are one sorted array.
+        self.entries = np.repeat(np.arange(len(self.terms)) << 32, np.diff(self.bounds)) + self.postings
 
-    def lists(self, words: np.ndarray) -> list[np.ndarray] | None:
-        """The words' posting lists, or None if the segment lacks a word."""
+    def occurring(self, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
+        """The term number of each test word, and the phrases whose words all occur."""
         if not len(self.terms):
-            return None
-        at = np.searchsorted(self.terms, words)
-        if (at == len(self.terms)).any() or (self.terms[at] != words).any():
-            return None
-        return [self.postings[self.bounds[i] : self.bounds[i + 1]] for i in at]
-
-    def phrase(self, words: np.ndarray) -> np.ndarray:
-        """Places where the words stand one after the other."""
-        lists = self.lists(words)
-        if lists is None:
-            return np.zeros(0, dtype=np.int64)
-        order = sorted(range(len(words)), key=lambda i: len(lists[i]))
-        found = lists[order[0]] - order[0]
-        for offset in order[1:]:
-            if not len(found):
+            return np.zeros(len(phrases.words), np.int64), np.zeros(0, np.int64)
+        term = np.minimum(np.searchsorted(self.terms, phrases.words), len(self.terms) - 1)
+        missing = np.append(0, np.cumsum(self.terms[term] != phrases.words))
+        return term, np.flatnonzero(missing[phrases.first + phrases.length] == missing[phrases.first])
+
+    def exact(self, phrases: Phrases) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Phrases and the places of their words, where these stand one after the other."""
+        term, able = self.occurring(phrases)
+        sizes = np.diff(self.bounds)
+        for length in np.unique(phrases.length[able]).tolist():
+            alike = able[phrases.length[able] == length]
+            for start in range(0, len(alike), PHRASES_AT_ONCE):
+                chosen = alike[start : start + PHRASES_AT_ONCE]
+                terms = term[phrases.first[chosen][:, None] + np.arange(length)]
+                order = np.argsort(sizes[terms], axis=1, kind="stable")
+                rarest = terms[np.arange(len(chosen)), order[:, 0]]
+                ends = np.cumsum(sizes[rarest])
+                low = 0
+                while low < len(chosen):
+                    # As many phrases as have a bounded number of places to try, at least one.
+                    tried = ends[low - 1] if low else 0
+                    high = max(low + 1, int(np.searchsorted(ends, tried + PLACES_AT_ONCE, side="right")))
+                    row, place = self._intersected(terms[low:high], order[low:high], rarest[low:high])
+                    places = place[:, None] + np.arange(length)
+                    yield np.repeat(chosen[low + row], length), places.ravel()
+                    low = high
+
+    def _intersected(
+        self, terms: np.ndarray, order: np.ndarray, rarest: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``terms`` with the places where they start: the rarest term's list, less what other lists lack."""
+        sizes = np.diff(self.bounds)[rarest]
+        row = np.repeat(np.arange(len(terms)), sizes)
+        within = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        place = self.postings[self.bounds[rarest][row] + within] - order[row, 0]
+        row, place = row[place >= 0], place[place >= 0]
+        for step in range(1, terms.shape[1]):
+            if not len(row):
                 break
-            found = found[_in_sorted(found + offset, lists[offset])]
-        return found
-
-    def nearby(self, words: np.ndarray, distance: int) -> np.ndarray:
-        """Places of the rarest word with each other word at most ``distance`` away."""
-        lists = self.lists(np.unique(words))
-        if lists is None:
-            return np.zeros(0, dtype=np.int64)
-        lists.sort(key=len)
-        found = lists[0]
-        for other in lists[1:]:
-            low = np.searchsorted(other, found - distance)
-            high = np.searchsorted(other, found + distance, side="right")
-            found = found[low < high]
-        return found
+            offset = order[row, step]
+            there = _in_sorted((terms[row, offset] << 32) + place + offset, self.entries)
+            row, place = row[there], place[there]
+        return row, place
+
+    def nearby(self, phrases: Phrases, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Phrases and the places of their rarest word with each other word at most ``distance`` away."""
+        term, able = self.occurring(phrases)
+        for phrase in able.tolist():
+            first = phrases.first[phrase]
+            terms = np.unique(term[first : first + phrases.length[phrase]])
+            lists = sorted((self.postings[self.bounds[i] : self.bounds[i + 1]] for i in terms), key=len)
+            found = lists[0]
+            for other in lists[1:]:
+                low = np.searchsorted(other, found - distance)
+                high = np.searchsorted(other, found + distance, side="right")
+                found = found[low < high]
+            yield np.full(len(found), phrase), found
 
 
 def phrase_matches(index: DataFrame, phrases: Phrases) -> DataFrame:
@@ -155,11 +197,7 @@ def phrase_matches(index: DataFrame, phrases: Phrases) -> DataFrame:
     Every word of an occurring phrase is hit. Documents without hits stay, with
     empty lists.
     """
-
-    def covered(segment: Segment, words: np.ndarray) -> np.ndarray:
-        return (segment.phrase(words)[:, None] + np.arange(len(words))).ravel()
-
-    return _matches(index, phrases, covered)
+    return _matches(index, phrases, Segment.exact)
 
 
 def proximity_matches(index: DataFrame, phrases: Phrases, distance: int) -> DataFrame:
@@ -169,30 +207,38 @@ def proximity_matches(index: DataFrame, phrases: Phrases, distance: int) -> Data
     at most ``distance`` words away. The index needs a gap of at least
     ``distance`` between documents.
     """
-    return _matches(index, phrases, lambda segment, words: segment.nearby(words, distance))
+    return _matches(index, phrases, lambda segment, phrases: segment.nearby(phrases, distance))
 
 
 def _matches(
-    index: DataFrame, phrases: Phrases, find: Callable[[Segment, np.ndarray], np.ndarray]
+    index: DataFrame,
+    phrases: Phrases,
+    find: Callable[[Segment, Phrases], Iterable[tuple[np.ndarray, np.ndarray]]],
 ) -> DataFrame:
+    names = pa.array(phrases.names, pa.string())
+
+    def lists(documents: np.ndarray, count: int, values: pa.Array) -> pa.ListArray:
+        """``values``, in the order of their documents, as a list for each document."""
+        bounds = np.searchsorted(documents, np.arange(count + 1))
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                segment, starts = Segment(row), np.array(row["places"])
-                hits = [set() for _ in starts]
-                items = [set() for _ in starts]
-                for words, item in zip(phrases.words, phrases.items):
-                    places = find(segment, words)
-                    documents = np.searchsorted(starts, places, side="right") - 1
-                    for document, place in zip(documents.tolist(), places.tolist()):
-                        hits[document].add(place - row["places"][document])
-                        items[document].add(item)
+                starts = np.array(row["places"], dtype=np.int64)
+                hits, items = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                for phrase, place in find(Segment(row), phrases):
+                    document = np.searchsorted(starts, place, side="right") - 1
+                    hits.append(np.unique(place))
+                    items.append(np.unique(document * len(names) + phrases.item[phrase]))
+                hit, item = np.unique(np.concatenate(hits)), np.unique(np.concatenate(items))
+                document = np.searchsorted(starts, hit, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(row["doc_ids"], pa.int64()),
                         pa.array(row["n_words"], pa.int64()),
-                        pa.array([sorted(x) for x in hits], pa.list_(pa.int32())),
-                        pa.array([sorted(x) for x in items], pa.list_(pa.string())),
+                        lists(document, len(starts), pa.array(hit - starts[document], pa.int32())),
+                        lists(item // max(1, len(names)), len(starts), names.take(pa.array(item % max(1, len(names))))),
                     ],
                     names=["doc_id", "n_words", "hits", "items"],
                 )
@@ -231,11 +277,10 @@ def contamination(
     found = []
     for block in _blocks(items, block_bytes):
         phrases = item_phrases(block, window)
-        known = np.unique(np.concatenate([np.zeros(0, np.uint64), *phrases.words]))
-        index = stored(build_index(documents, known, window), "word-index")
+        index = stored(build_index(documents, np.unique(phrases.words), window), "word-index")
         found.append(phrase_matches(index, phrases))
     if not found:
-        found = [phrase_matches(build_index(documents, np.zeros(0, np.uint64)), Phrases([], []))]
+        found = [phrase_matches(build_index(documents, np.zeros(0, np.uint64)), item_phrases([]))]
     matches = found[0]
     if len(found) > 1:
         for more in found[1:]:

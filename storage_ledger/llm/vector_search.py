@@ -4,7 +4,9 @@ Every component of a block of vectors is a sorted list. Lists are read in step,
 from the end that a query's weight prefers. What has been read, and the values
 where reading stands, bound each vector's score from below and above; reading
 goes deeper only for queries with outsiders that could still qualify. The bounds
-of many queries and vectors are matrix products.
+of many queries and vectors are matrix products. Queries go to the vectors in groups
+of bounded size, so vectors are never shuffled, and what a query has found in earlier
+blocks narrows the search in later ones.
 """
 
 from __future__ import annotations
@@ -16,8 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storage_ledger.llm.tables import stored
+
 #: Vectors of a block, and queries met by a block at once.
 BLOCK_ROWS, QUERY_ROWS = 8192, 512
+#: Numbers of the queries that are sent to the tasks at once, in bytes.
+GROUP_BYTES = 32 << 20
 #: Shares of the lists that are read before scores are checked again.
 DEPTHS = (1 / 8, 1 / 2, 1.0)
 
@@ -61,13 +67,31 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
     return vectors.mapInArrow(pack, BLOCK_SCHEMA)
 
 
+def _best(
+    query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k greatest scores of each query, ties to smaller ids."""
+    order = np.lexsort((ids, -score, query))
+    query, ids, score = query[order], ids[order], score[order]
+    top = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[top], ids[top], score[top]
+
+
 def best_of_block(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    rows: np.ndarray,
+    k: int,
+    least_scores: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best rows of each query: query ids, row ids and scores.
+    """The k best rows of each query: numbers of the queries, row ids and scores.
 
-    A row with the query's own id is no candidate; ties go to smaller ids.
+    A row with the query's own id is no candidate; ties go to smaller ids. Rows
+    below a query's score in ``least_scores`` may be left out.
     """
+    if least_scores is None:
+        least_scores = np.full(len(queries), -np.inf)
     lists = np.sort(rows, axis=0)
     least, most = lists[0], lists[-1]
     up, down = np.maximum(queries, 0), np.minimum(queries, 0)
@@ -87,62 +111,88 @@ def best_of_block(
                 + down[waiting] @ np.where(rows <= low, rows, most).T
             )
             lower[own] = -np.inf
-        bar = -np.inf
+        bar = least_scores[waiting, None]
         if k < len(rows):
-            bar = np.partition(lower, len(rows) - k, axis=1)[:, [len(rows) - k]]
+            bar = np.maximum(bar, np.partition(lower, len(rows) - k, axis=1)[:, [len(rows) - k]])
         able = (upper >= bar) & ~own
         done = able.sum(axis=1) <= k if read < len(rows) else np.ones(len(waiting), bool)
         query, row = np.nonzero(able & done[:, None])
         score = (queries[waiting[query]] * rows[row]).sum(axis=1)
-        order = np.lexsort((ids[row], -score, query))
-        query, row, score = query[order], row[order], score[order]
-        rank = np.arange(len(query)) - np.searchsorted(query, query)
-        top = rank < k
-        found.append((query_ids[waiting[query[top]]], ids[row[top]], score[top]))
+        found.append(_best(waiting[query], ids[row], score, k))
         waiting = waiting[~done]
         if not len(waiting):
             break
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
+def _matrix(block: dict, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and numbers of a block, with zeros up to ``width`` columns."""
+    ids = np.frombuffer(block["ids"], np.int64)
+    numbers = np.frombuffer(block["numbers"]).reshape(len(ids), block["width"])
+    return ids, np.pad(numbers, ((0, 0), (0, width - block["width"])))
+
+
+def _groups(queries: DataFrame, group_bytes: int) -> Iterator[list[dict]]:
+    """Blocks of queries, as many at a time as hold about ``group_bytes``."""
+    group, size = [], 0
+    for row in _blocks(queries, QUERY_ROWS).toLocalIterator():
+        group.append(row.asDict())
+        size += len(row["numbers"])
+        if size >= group_bytes:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def _nearest(asked: list[dict], vectors: DataFrame, k: int) -> DataFrame:
+    """The k best vectors of each partition for every query in the blocks ``asked``."""
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)) for _ in asked]
+        for batch in batches:
+            for start in range(batch.num_rows):
+                rows = batch.slice(start, 1).to_pylist()[0]
+                for at, block in enumerate(asked):
+                    width = max(1, block["width"], rows["width"])
+                    one, two = _matrix(block, width), _matrix(rows, width)
+                    query, _, score = best[at]
+                    counts = np.bincount(query, minlength=len(one[0]))
+                    least, full = np.full(len(counts), -np.inf), counts == k
+                    least[full] = score[np.cumsum(counts)[full] - 1]
+                    more = best_of_block(*one, *two, k, least)
+                    best[at] = _best(*map(np.concatenate, zip(best[at], more)), k)
+        for block, (query, vector, score) in zip(asked, best):
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.frombuffer(block["ids"], np.int64)[query]),
+                    pa.array(vector), pa.array(score.astype(np.int64)),
+                ],
+                names=["query_id", "vec_id", "score"],
+            )
+
+    return _blocks(vectors, BLOCK_ROWS).mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+
+
+def nearest_vectors(
+    queries: DataFrame, vectors: DataFrame, k: int = 5, group_bytes: int = GROUP_BYTES
+) -> DataFrame:
     """The k vectors with the greatest inner product for each query.
 
     Both tables have vec_id and numbers, lists of whole numbers (see
     ``whole_numbers``) whose products sum to less than 2**53. Returns query_id,
     rank from 1, vec_id and score; all other vectors if there are fewer than k,
-    ties to the smaller vec_id. Missing components count as zero. Queries meet
-    the vectors in blocks, each pair of blocks in a task.
+    ties to the smaller vec_id. Missing components count as zero. The vectors are
+    read once for each ``group_bytes`` of queries; only the best of each partition
+    are shuffled.
     """
-    asked = _blocks(queries, QUERY_ROWS).select(
-        F.monotonically_increasing_id().alias("part"), F.struct("*").alias("asked")
-    )
-    asked = asked.persist()
-    parts = [row.part for row in asked.select("part").collect()]
-    everywhere = F.explode(F.array(*map(F.lit, parts)).cast("array<bigint>"))
-    pairs = _blocks(vectors, BLOCK_ROWS).select(
-        F.struct("*").alias("rows"), everywhere.alias("part")
-    )
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def matrix(block: dict, width: int) -> tuple[np.ndarray, np.ndarray]:
-            ids = np.frombuffer(block["ids"], np.int64)
-            numbers = np.frombuffer(block["numbers"]).reshape(len(ids), block["width"])
-            return ids, np.pad(numbers, ((0, 0), (0, width - block["width"])))
-
-        for batch in batches:
-            for pair in batch.to_pylist():
-                width = max(1, pair["asked"]["width"], pair["rows"]["width"])
-                one, two = matrix(pair["asked"], width), matrix(pair["rows"], width)
-                query, vector, score = best_of_block(*one, *two, k)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(query), pa.array(vector), pa.array(score.astype(np.int64))],
-                    names=["query_id", "vec_id", "score"],
-                )
-
-    best = pairs.join(asked, "part").select("asked", "rows").mapInArrow(
-        search, "query_id bigint, vec_id bigint, score bigint"
-    )
+    best = None
+    for asked in _groups(queries, group_bytes):
+        # Stored, so that the queries of one group at a time are held.
+        found = stored(_nearest(asked, vectors, k), "nearest")
+        best = found if best is None else best.unionByName(found)
+    if best is None:
+        best = _nearest([], vectors, k)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

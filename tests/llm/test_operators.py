@@ -14,7 +14,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storage_ledger.llm import conversations, language_model, near_duplicates, repeats, spelling
+from storage_ledger.llm import (
+    conversations,
+    decontamination,
+    language_model,
+    near_duplicates,
+    repeats,
+    spelling,
+    vector_search,
+)
 from storage_ledger.llm.decontamination import build_index, contamination, item_phrases, proximity_matches
 from storage_ledger.llm.html_text import main_text
 from storage_ledger.llm.language_model import score_documents
@@ -54,6 +62,39 @@ def test_contamination_finds_windows_and_short_items(spark):
     assert contamination(documents(spark, texts), items.limit(0)).where("contaminated").count() == 0
 
 
+def test_contamination_equals_brute_force(spark, monkeypatch):
+    chosen, window = random.Random(21), 4
+    texts = [" ".join(chosen.choices("aabcde", k=chosen.randrange(40))) for _ in range(60)] + [None]
+    tests = [(i % 25, " ".join(chosen.choices("abcdef", k=chosen.randrange(9)))) for i in range(30)]
+    want = set()
+    for at, text in enumerate(texts):
+        held, hit, items = (text or "").split(), set(), set()
+        for item, phrase in tests:
+            wanted = phrase.split()
+            size = min(window, len(wanted))
+            for first in range(len(wanted) - size + 1 if size else 0):
+                for place in range(len(held) - size + 1):
+                    if held[place : place + size] == wanted[first : first + size]:
+                        hit |= set(range(place, place + size))
+                        items.add(str(item))
+        bad = bool(hit) and 3 * len(hit) >= len(held)
+        want.add((at, len(held), len(hit), tuple(sorted(items)), bad))
+    items = spark.createDataFrame(tests, "item_id long, text string")
+    got = contamination(documents(spark, texts), items, window=window, words_per_hit=3)
+    assert {(*r[:3], tuple(r[3]), r[4]) for r in got.collect()} == want
+
+    phrases = item_phrases(tests, window)
+    segment = decontamination.Segment(build_index(documents(spark, texts).coalesce(1)).first().asDict())
+
+    def places():
+        return {pair for found in segment.exact(phrases) for pair in zip(*map(np.ndarray.tolist, found))}
+
+    at_once = places()
+    monkeypatch.setattr(decontamination, "PHRASES_AT_ONCE", 7)
+    monkeypatch.setattr(decontamination, "PLACES_AT_ONCE", 5)
+    assert at_once and places() == at_once
+
+
 def test_proximity_ignores_word_order(spark):
     index = build_index(documents(spark, ["a x x b", "b a", "a " + "x " * 9 + "b"]))
     found = proximity_matches(index, item_phrases([(1, "a b")]), distance=3)
@@ -206,7 +247,9 @@ def test_main_text_keeps_articles_in_marked_layouts():
     assert main_text(article + others) == f"{text} {rest}"
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("block_rows, group_bytes", [(8192, 32 << 20), (16, 1)])
+def test_nearest_vectors_equal_brute_force(spark, monkeypatch, block_rows, group_bytes):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", block_rows)
     chosen = np.random.default_rng(8)
     vectors = [(i, row.tolist()) for i, row in enumerate(chosen.normal(0, 0.1, (300, 6)))]
     vectors += [(300, vectors[0][1]), (301, None), (302, [None] * 6), (303, [float("nan")] * 6)]
@@ -217,7 +260,8 @@ def test_nearest_vectors_equal_brute_force(spark):
     for query in range(0, 301, 50):
         best = sorted((-int(numbers[query] @ v), i) for i, v in numbers.items() if i != query)[:5]
         want |= {(query, rank + 1, i, -score) for rank, (score, i) in enumerate(best)}
-    assert {tuple(r) for r in nearest_vectors(table.where("vec_id % 50 = 0"), table).collect()} == want
+    got = nearest_vectors(table.where("vec_id % 50 = 0"), table, group_bytes=group_bytes)
+    assert {tuple(r) for r in got.collect()} == want
 
 
 def test_quality_tells_held_out_documents_apart(spark):
