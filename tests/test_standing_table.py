@@ -42,6 +42,17 @@ def test_backfill_adds_only_missing_days_and_nothing_twice(spark, scratch):
     assert read_snapshot_table(spark, location).count() == 1 + len(added)
 
 
+def test_backfill_of_some_days_leaves_the_others(spark, scratch):
+    location = create_snapshot_table(spark, f"{scratch}/some-gaps")
+    append_snapshots(snapshot_frame(spark, HISTORY), location)
+    series = series_frame(spark, landed_series())
+    first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
+    assert sizes(backfill_missing(spark, series, location, (second, second))) == [("a", 20.0), ("b", 20.0)]
+    assert sizes(backfill_missing(spark, series, location, (first, second))) == [("b", 10.0), ("bad", 5.0)]
+    assert sizes(backfill_missing(spark, series, location)) == [("a", 30.0), ("b", 30.0), ("bad", 5.0)]
+    assert backfill_missing(spark, series, location, (first, third)).count() == 0
+
+
 def test_two_commands_append_to_one_named_table(spark, data_dir, scratch):
     name = "standing_commands.snapshots"
     for day in (14, 15):
