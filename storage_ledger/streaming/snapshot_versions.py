@@ -1,27 +1,22 @@
 """Daily snapshots published on time, and again whenever a late landing changes them.
 
 The stream reads landings in the order of ``fetched_at``, which is also its clock.
-Each series keeps its newest point of every daily window in the state store. Once
-the clock has passed a window's end, a timer publishes version 1; a landing that
-changes a published window publishes the next version at once, however late it is.
-A series' state grows by one small entry a day.
+Once the clock has passed a window's end, what is known of the window is published as
+version 1; a landing that changes a published window publishes the next version at
+once, however late it is. Each micro-batch is one grouped pass over its points, the
+windows that still wait and the versions published for the same days.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storage_ledger.functions import MICROS_PER_DAY, MICROS_PER_SECOND, utc_date
 from storage_ledger.functions.time import floor_div
-from storage_ledger.operators.points import series_points
+from storage_ledger.operators.points import NANOS_SLACK_SECONDS, total_bytes_points
 from storage_ledger.schemas import METRIC_SERIES, SERIES_KEY, TOTAL_BYTES_METRIC
-from storage_ledger.sources import read_stream
+from storage_ledger.sources import make_folder, read_stream
 from storage_ledger.streaming.daily_snapshots import DEFAULT_ANCHOR_SECONDS
 
 LABELS = [name for name in SERIES_KEY if name not in ("scope_project", "metric_type")]
@@ -32,18 +27,8 @@ SNAPSHOT_VERSION = ", ".join(
 )
 VERSION_COLUMNS = [column.split()[0] for column in SNAPSHOT_VERSION.split(", ")]
 
-# Times below are in epoch microseconds. A version of 0 isn't published yet.
-_STATE = "window_end array<bigint>, observed_at array<bigint>, total_bytes array<double>, version array<int>"
-_PUBLISHED = ["window_end", "version", "known_at", "observed_at", "total_bytes"]
-_OUTPUT = ", ".join([f"{name} string" for name in SERIES_KEY] + [
-    "window_end bigint", "version int", "known_at bigint", "observed_at bigint", "total_bytes double"
-])
-
-# Watermarks are whole milliseconds and drop rows at or before them. With this shift
-# and a delay of 1 ms, the watermark is the greatest fetch time rounded up, and
-# no later fetch is dropped.
-_CLOCK_SHIFT_MICROS = 1_999
-_CLOCK_DELAY = "1 millisecond"
+# A series in one window. All its versions lie in one task.
+_SERIES_WINDOW = ["scope_project", *LABELS, "window_end"]
 
 
 def _window_end(point_time: Column, anchor_seconds: int) -> Column:
@@ -52,60 +37,40 @@ def _window_end(point_time: Column, anchor_seconds: int) -> Column:
     return (days + F.lit(1)) * F.lit(MICROS_PER_DAY) + F.lit(anchor)
 
 
-def _rank(observed_at: int, total_bytes: float) -> tuple:
-    """Orders points as Spark does, where NaN is the greatest value."""
-    unordered = math.isnan(total_bytes)
-    return observed_at, unordered, 0.0 if unordered else total_bytes
-
-
-def _publish_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take the landings of one series in, and put out the versions that they or the clock bring."""
-    windows = {end: entry for end, *entry in zip(*state.get)} if state.exists else {}
-    landed = []
-    if not state.hasTimedOut:
-        for batch in batches:
-            landed += zip(*[batch[name].tolist() for name in ("fetched", "window_end", "observed", "total_bytes")])
-    published = []
-
-    def publish(end: int, known_at: int) -> None:
-        entry = windows[end]
-        entry[2] += 1
-        published.append((end, entry[2], known_at, entry[0], entry[1]))
-
-    # The greatest point of each fetch and window decides.
-    greatest = {}
-    for fetched, end, observed_at, total_bytes in landed:
-        seen = greatest.get((fetched, end))
-        if seen is None or _rank(*seen) < _rank(observed_at, total_bytes):
-            greatest[fetched, end] = observed_at, total_bytes
-    for (fetched, end), point in sorted(greatest.items(), key=lambda item: item[0]):
-        known = windows.get(end)
-        if known and not known[2] and fetched > end:
-            publish(end, end)
-        if known is None or _rank(*known[:2]) < _rank(*point):
-            windows[end] = [*point, known[2] if known else 0]
-            if fetched > end:
-                publish(end, fetched)
-
-    clock = state.getCurrentWatermarkMs()
-    waiting = sorted(end for end, entry in windows.items() if not entry[2])
-    for end in waiting:
-        if end // 1000 < clock:
-            publish(end, end)
-    state.update(tuple(map(list, zip(*[(end, *entry) for end, entry in windows.items()]))))
-    waiting = [end for end in waiting if not windows[end][2]]
-    if waiting:
-        state.setTimeoutTimestamp(waiting[0] // 1000)
-    if published:
-        found = pd.DataFrame(published, columns=_PUBLISHED)
-        for place, (name, value) in enumerate(zip(SERIES_KEY, key)):
-            found.insert(place, name, pd.Series([value] * len(found), dtype=object))
-        yield found
+def _instants(versions: DataFrame) -> DataFrame:
+    """Stored versions with their point as one value; a version of 0 isn't published yet."""
+    return versions.select(*_SERIES_WINDOW, "known_at", F.struct("observed_at", "total_bytes").alias("point"), "version")
+
+
+def _new_versions(instants: DataFrame, clock: int) -> DataFrame:
+    """The versions that follow the published ones among ``instants``.
+
+    Windows that the clock (epoch microseconds) hasn't passed get version 0.
+    """
+    history = Window.partitionBy(*_SERIES_WINDOW).orderBy(F.desc("version"), "known_at")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    changes = (
+        instants.repartition(*_SERIES_WINDOW)
+        .groupBy(*_SERIES_WINDOW, "known_at", "version")
+        .agg(F.max("point").alias("point"))
+        .withColumn("before", F.max("point").over(earlier))
+        .withColumn("published", F.first("version").over(history))
+        .where((F.col("version") == 0) & (F.col("before").isNull() | (F.col("point") > F.col("before"))))
+    )
+    waits = (F.col("published") == 0) & (F.unix_micros("window_end") >= F.lit(clock))
+    version = F.when(waits, F.lit(0)).otherwise(F.col("published") + F.row_number().over(history))
+    return changes.withColumn("next", version).select(
+        "window_end", F.col("next").alias("version"), "known_at", "scope_project", *LABELS, "point.observed_at", "point.total_bytes"
+    )
+
+
+def _read_sink(spark: SparkSession, sink_location: str) -> DataFrame:
+    return spark.read.schema(SNAPSHOT_VERSION + ", batch bigint, window_date date").parquet(sink_location)
 
 
 def read_snapshot_versions(spark: SparkSession, sink_location: str) -> DataFrame:
     """Every version published so far."""
-    return spark.read.schema(SNAPSHOT_VERSION + ", window_date date").parquet(sink_location).select(*VERSION_COLUMNS)
+    return _read_sink(spark, sink_location).select(*VERSION_COLUMNS)
 
 
 def snapshot_versions_stream(
@@ -120,37 +85,51 @@ def snapshot_versions_stream(
     """Start publishing versions of the daily windows of the series that land at a path.
 
     Files must land in the order of ``fetched_at``, rows of one fetch together. The
-    versions are appended to a Parquet sink partitioned by the UTC day of
-    ``window_end``, each exactly once across stops and restarts. Nothing is validated,
-    and labels stay as they landed, nulls included; a null size counts as 0. Returns
-    the running query; with ``available_now`` it stops after the files present.
+    versions go to a Parquet sink partitioned by micro-batch and the UTC day of
+    ``window_end``. A batch that is repeated after a stop overwrites its own partition,
+    so each version appears exactly once. Windows that wait for their end are kept in
+    ``checkpoint_location``. Nothing is validated, and labels stay as they landed, nulls
+    included; a null size counts as 0. Returns the running query; with
+    ``available_now`` it stops after the files present.
     """
     if not 0 <= anchor_seconds < 86_400:
         raise ValueError("the anchor must be in [0, 86400) seconds after UTC midnight")
-    shifted = F.timestamp_micros(F.unix_micros("fetched_at") + F.lit(_CLOCK_SHIFT_MICROS))
-    landings = read_stream(spark, series_path, METRIC_SERIES, max_files_per_trigger)
-    points = series_points(landings.withColumn("fetched_at", shifted).withWatermark("fetched_at", _CLOCK_DELAY), timed_only=True)
-    # Reading the clock keeps this test above the watermark, which follows all landings.
-    wanted = F.when(F.col("fetched_at").isNotNull(), F.col("metric_type") == F.lit(TOTAL_BYTES_METRIC))
-    versions = (
-        points.where(wanted & F.col("point_time").isNotNull())
-        .select(
-            *SERIES_KEY, "fetched_at", (F.unix_micros("fetched_at") - F.lit(_CLOCK_SHIFT_MICROS)).alias("fetched"),
-            _window_end(F.col("point_time"), anchor_seconds).alias("window_end"), F.unix_micros("point_time").alias("observed"),
-            F.coalesce("double_value", F.lit(0.0)).alias("total_bytes"),
+    kept = f"{checkpoint_location.rstrip('/')}/windows/batch="
+
+    def publish(landings: DataFrame, batch: int) -> None:
+        session = landings.sparkSession
+        wanted = F.col("metric_type") == F.lit(TOTAL_BYTES_METRIC)
+        seen = landings.agg(
+            F.unix_micros(F.max("fetched_at")).alias("clock"),
+            F.min(F.when(wanted, F.array_min("point_end_seconds"))).alias("first"),
+        ).first()
+        end = F.timestamp_micros(_window_end(F.col("point_time"), anchor_seconds))
+        points = total_bytes_points(landings, timed_only=True).where(F.col("point_time").isNotNull())
+        instants = points.select(
+            "scope_project", *LABELS, end.alias("window_end"), F.greatest(end, "fetched_at").alias("known_at"),
+            F.struct(F.col("point_time").alias("observed_at"), "total_bytes").alias("point"), F.lit(0).alias("version"),
         )
-        .groupBy(*SERIES_KEY)
-        .applyInPandasWithState(_publish_versions, _OUTPUT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    for name in ("window_end", "known_at", "observed_at"):
-        versions = versions.withColumn(name, F.timestamp_micros(name))
+        if batch > 0:
+            waiting = session.read.schema(SNAPSHOT_VERSION).parquet(f"{kept}{batch - 1}").where("version = 0")
+            instants = instants.unionByName(_instants(waiting))
+        if batch > 0 and seen["first"] is not None:
+            first_day = utc_date(F.timestamp_seconds(F.lit(seen["first"] - NANOS_SLACK_SECONDS)))
+            published = _read_sink(session, sink_location).where((F.col("batch") < batch) & (F.col("window_date") >= first_day))
+            instants = instants.unionByName(_instants(published))
+        _new_versions(instants, seen["clock"] or 0).write.mode("overwrite").parquet(f"{kept}{batch}")
+        (
+            session.read.schema(SNAPSHOT_VERSION).parquet(f"{kept}{batch}").where("version > 0")
+            .withColumn("window_date", utc_date(F.col("window_end")))
+            .hint("rebalance", "window_date")
+            .write.mode("overwrite").partitionBy("window_date").parquet(f"{sink_location.rstrip('/')}/batch={batch}")
+        )
+
+    make_folder(spark, sink_location)
     writer = (
-        versions.select(*VERSION_COLUMNS, utc_date(F.col("window_end")).alias("window_date"))
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("window_date")
+        read_stream(spark, series_path, METRIC_SERIES, max_files_per_trigger)
+        .writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint_location)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(sink_location)
+    return writer.start()

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from storage_ledger.streaming.daily_snapshots import daily_snapshots
-from storage_ledger.streaming.snapshot_versions import read_snapshot_versions, snapshot_versions_stream
+from storage_ledger.streaming.snapshot_versions import _instants, _new_versions, read_snapshot_versions, snapshot_versions_stream, SNAPSHOT_VERSION
 from tests.builders import as_utc, series_frame, series_row, utc
 
 ANCHOR = 7200
@@ -93,3 +93,10 @@ def test_versions_follow_the_definition_across_restarts(spark, scratch):
     want = daily.select("window_end", "bucket_name", "storage_class", "observed_at", "total_bytes")
     got = newest.select("window_end", unknown("bucket_name"), unknown("storage_class"), "v.observed_at", "v.total_bytes")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_all_series_are_handled_in_one_shuffle_without_python(spark):
+    plan = _new_versions(_instants(spark.createDataFrame([], SNAPSHOT_VERSION)), 0)._jdf.queryExecution()
+    analyzed, planned = plan.analyzed().toString(), plan.sparkPlan().toString()
+    assert analyzed.count("Repartition") == 1
+    assert "Python" not in planned and "Pandas" not in planned
