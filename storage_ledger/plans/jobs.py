@@ -344,7 +344,11 @@ def class_change_savings(spark: SparkSession, folder: str) -> DataFrame:
 def cost_change_explained(spark: SparkSession, folder: str) -> DataFrame:
     """Why the storage bill changed within a week, by project and storage class."""
     history = pricing.price_history(_pricing(spark, folder))
-    return budgeting.cost_changes(daily_bucket_totals(spark, folder), history)
+    totals = daily_bucket_totals(spark, folder)
+    # Stored, as the comparison reads them several times.
+    location = f"{new_work_folder(spark, 'totals')}/totals"
+    totals.write.parquet(location)
+    return budgeting.cost_changes(spark.read.schema(totals.schema).parquet(location), history)
 
 
 def cost_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from storage_ledger.operators import budgeting, pricing, reports
+from storage_ledger.plans import jobs
 from tests.builders import as_utc, pricing_frame, sku_row, utc
 
 TOTALS = (
@@ -72,3 +73,9 @@ def test_reports_plan_no_needless_work(spark):
     assert plan(reports.latest_snapshot_per_bucket(snapshots)).count("Aggregate") <= 1
     priced = snapshots.selectExpr("*", "total_bytes as gibibytes", "total_bytes as monthly_cost_usd")
     assert "Sort" not in plan(reports.cost_by_project_month(reports.daily_cost(priced, by_bucket=True, ordered=False)))
+
+
+def test_cost_changes_read_the_series_once(spark, data_dir):
+    # The comparison takes the stored totals, however often it reads them.
+    read = jobs.cost_change_explained(spark, f"{data_dir}/sf0.001").inputFiles()
+    assert read and not [path for path in read if "metric_series" in path]
