@@ -30,12 +30,11 @@ def points_in_run_windows(runs: DataFrame, points: DataFrame) -> DataFrame:
     """Each point paired with every run whose 24-hour window holds it.
 
     The pairs then go through the newest-point aggregation keyed by run and
-    series, which combines map-side, so even a series holding a large share
-    of all points is split over many tasks. A point at ``t`` can only be in
-    windows ending in ``[t, t + 1 day)``, so it is paired by (project, UTC
-    day of the window end) for at most two days, and the exact window test
-    decides. ``runs`` comes from ``run_ends``; ``points`` carries the series
-    columns, ``point_time``, ``total_bytes`` and ``fetched_at``.
+    series, so the points of a series are split over tasks by run. A point at
+    ``t`` can only be in windows ending in ``[t, t + 1 day)``, so it is paired
+    by (project, UTC day of the window end) for at most two days, and the exact
+    window test decides. ``runs`` comes from ``run_ends``; ``points`` carries
+    the series columns, ``point_time``, ``total_bytes`` and ``fetched_at``.
     """
     start = F.unix_micros(F.col("point_time"))
     days = F.sequence(_utc_day(start), _utc_day(start + F.lit(MICROS_PER_DAY - 1)))

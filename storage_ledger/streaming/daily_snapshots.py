@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storage_ledger.functions import utc_date
-from storage_ledger.operators.newest import newest_per_series
+from storage_ledger.operators.newest import newest_per_series, newest_points
 from storage_ledger.operators.points import series_points, snapshot_labels
 from storage_ledger.operators.validation import is_invalid
 from storage_ledger.schemas import METRIC_SERIES, SERIES_KEY, SNAPSHOT, SNAPSHOT_COLUMNS, TOTAL_BYTES_METRIC
@@ -92,11 +92,9 @@ def daily_series_sizes(series: DataFrame, anchor_seconds: int = DEFAULT_ANCHOR_S
     _check_anchor(anchor_seconds)
     points = _timed_points(series.where(F.col("metric_type") == F.lit(TOTAL_BYTES_METRIC)))
     landed = series.agg(F.struct(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))).scalar()
-    newest = (
-        points.groupBy(_daily_window(anchor_seconds).alias("window"), *SERIES_KEY)
-        .agg(F.max(F.struct("point_time", "total_bytes")).alias("newest"))
-        .where(F.col("window.end").between(landed["first"], landed["last"]))
-    )
+    newest = newest_points(
+        points, [_daily_window(anchor_seconds).alias("window")], ["point_time", "total_bytes"]
+    ).where(F.col("window.end").between(landed["first"], landed["last"]))
     rows = newest.select(
         F.col("window.end").alias("window_end"), "scope_project", F.struct(*SERIES_KEY).alias("series"),
         F.col("newest.point_time").alias("observed_at"), *snapshot_labels(), F.col("newest.total_bytes").alias("total_bytes"),

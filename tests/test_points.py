@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from storage_ledger.operators.points import metric_points, point_snapshots, series_points
+from storage_ledger.operators.newest import newest_per_series
+from storage_ledger.operators.points import metric_points, point_snapshots, series_points, total_bytes_points
 from storage_ledger.schemas import METRIC_SERIES, TOTAL_BYTES_METRIC
-from tests.builders import utc
+from storage_ledger.streaming.daily_snapshots import daily_series_sizes, daily_snapshots
+from tests.builders import series_frame, series_row, utc
 
 
 def row(bucket, seconds, nanos, doubles, ints, metric=TOTAL_BYTES_METRIC):
@@ -58,3 +60,12 @@ def test_timed_points_skip_only_untimed_rows(spark):
     timed = {(r.bucket_name, r.point_time) for r in series_points(df, timed_only=True).collect()
              if r.point_time is not None}
     assert timed == all_points
+
+
+def test_points_are_shuffled_before_they_are_sorted(spark):
+    # Sorting first would take memory for all points of a scanned file split.
+    series = series_frame(spark, [series_row("a", [(utc(2024, 1, 2), 0, 1.0)])])
+    for newest in (newest_per_series(total_bytes_points(series)), daily_snapshots(series), daily_series_sizes(series)):
+        above, *below = newest._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+        assert "SortAggregate" in above
+        assert len(below) == 1 and "Sort" not in below[0]
